@@ -50,7 +50,7 @@ def header_time(c, at_start: bool = False) -> Column:
     pattern = P.TIME_BRACKET_AT_START if at_start else P.TIME_BRACKET
     inner = F.regexp_extract(_col(c), pattern, 1)
     parts = F.split(inner, "[- :]")
-    field = [parts.getItem(i).cast("int") for i in range(6)]
+    field = [F.get(parts, i).cast("int") for i in range(6)]
     valid = inner.rlike(P.TIME_TEXT) & (field[0] >= 1) & (field[5] <= 59)
     return F.when(
         valid,

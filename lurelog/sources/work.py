@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,3 +44,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = new_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def read_if_present(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
+    """A Parquet table at ``path``, or None when nothing is stored there."""
+    try:
+        df = spark.read.schema(ddl).parquet(path)
+        df.limit(1).collect()
+        return df
+    except AnalysisException:
+        return None
