@@ -70,17 +70,22 @@ def run_import(
     until=None,
     clean: bool = False,
     carry_sessions: bool = True,
+    full_import: Imported | None = None,
 ) -> dict | None:
     """One import run into ``store``: reads the stored checkpoint, imports the
     newer records and commits the five tables, the rejects and the
     checkpoint as one batch. Returns the manifest, or None when no event is
-    new (then nothing is written)."""
+    new (then nothing is written). ``full_import`` is an already computed
+    import of all records, used when the store is still empty."""
     last = store.latest()
     since = last["checkpoint"] if last else None
     stored = stored_state(store, last) if last else None
     if stored is not None and not carry_sessions:
         stored.session_keys = stored.session_keys.limit(0)
-    imp = import_logs(log_lines, since=since, until=until, clean=clean, stored=stored)
+    if last is None and until is None and full_import is not None:
+        imp = full_import
+    else:
+        imp = import_logs(log_lines, since=since, until=until, clean=clean, stored=stored)
     summary = event_summary(imp.events).collect()[0]
     if summary["events"] == 0:
         return None
@@ -207,7 +212,7 @@ def run_etl(
     """Imports all port logs into the store, with checkpoint and rejects, and
     exports the five tables as CSV after a non-empty import."""
     store = _store(spark, store_dir)
-    manifest = run_import(store, S.log_lines(spark, data_dir), clean=clean)
+    manifest = run_import(store, S.log_lines(spark, data_dir), clean=clean, full_import=imported(spark, data_dir, clean))
     tables = stored_tables(store)
     if manifest is not None:
         export_tables(spark, tables, export_dir or f"{store.root}/exports")
@@ -238,7 +243,7 @@ def append_tables(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Commits one import's rows to the store as one batch; returns per table
     the committed batch and its rows."""
     store = _store(spark, store_dir)
-    manifest = run_import(store, S.log_lines(spark, data_dir))
+    manifest = run_import(store, S.log_lines(spark, data_dir), full_import=imported(spark, data_dir))
     if manifest is None:
         return spark.createDataFrame([], "batch INT, table_name STRING, row_count BIGINT")
     counts = json.loads(manifest["row_counts"])
