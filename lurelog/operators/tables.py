@@ -219,7 +219,7 @@ def build_tables(
 ) -> Imported:
     """All tables of one import from its numbered events."""
     max_ids = stored.max_ids if stored else {}
-    accepted = stage(accepted_connections(events), "accepted")
+    accepted = accepted_connections(events)
     new_attackers = build_attackers(
         accepted,
         stored.attackers if stored else None,

@@ -19,6 +19,42 @@ from lurelog.sources.work import new_path, read_if_present, stage
 
 _SHARED: dict = {}
 
+# Reference SQL (DuckDB, over the input tables as views) for the jobs whose
+# result it states directly; the tests compare the jobs with it.
+DEDUPED_CONNECTIONS_SQL = """
+SELECT DISTINCT conn_id, sensor, ip, client_port, honeypot_port, opened_at, ended_at, end_signal
+FROM connections
+"""
+
+QUARANTINED_MESSAGES_SQL = """
+WITH k AS (SELECT conn_id, seq, count(*) AS copies FROM messages GROUP BY conn_id, seq),
+     c AS (SELECT DISTINCT conn_id FROM connections)
+SELECT k.conn_id, k.seq, CAST(k.copies AS BIGINT) AS copies, c.conn_id IS NULL AS orphan
+FROM k LEFT JOIN c ON k.conn_id = c.conn_id
+WHERE k.copies > 1 OR c.conn_id IS NULL
+"""
+
+CAPPED_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT conn_id, seq, ts, payload FROM messages),
+     c AS (SELECT DISTINCT conn_id, sensor FROM connections),
+     l AS (SELECT m.*, coalesce(s.max_messages, 20) AS lim
+           FROM m LEFT JOIN c ON m.conn_id = c.conn_id LEFT JOIN sensor_configs s ON c.sensor = s.sensor),
+     r AS (SELECT *, row_number() OVER (PARTITION BY conn_id ORDER BY seq) AS rn FROM l)
+SELECT conn_id, seq, ts, payload FROM r WHERE rn <= lim
+"""
+
+IDLE_CUT_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT conn_id, seq, ts, payload FROM messages),
+     c AS (SELECT DISTINCT conn_id, opened_at FROM connections),
+     g AS (SELECT m.conn_id, m.seq, m.ts, m.payload,
+                  coalesce(lag(m.ts) OVER (PARTITION BY m.conn_id ORDER BY m.seq), c.opened_at) AS prev
+           FROM m LEFT JOIN c ON m.conn_id = c.conn_id),
+     f AS (SELECT conn_id, min(seq) AS cut FROM g
+           WHERE prev IS NOT NULL AND ts - prev > INTERVAL 30 SECOND GROUP BY conn_id)
+SELECT g.conn_id, g.seq, g.ts, g.payload FROM g LEFT JOIN f ON g.conn_id = f.conn_id
+WHERE f.cut IS NULL OR g.seq < f.cut
+"""
+
 
 def _shared(spark: SparkSession, data_dir: str, name: str, build):
     key = (id(spark), data_dir.rstrip("/"), name)
