@@ -44,8 +44,8 @@ def connected_groups(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.select("attacker_id", "label")
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "campaign_id")
+            return labels.withColumnRenamed("label", "campaign_id")
+    raise RuntimeError(f"campaign labels did not settle within {max_rounds} rounds")
 
 
 def attacker_campaigns(tables) -> DataFrame:
