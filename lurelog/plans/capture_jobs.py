@@ -131,26 +131,32 @@ def quarantine_messages(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message bytes as the honeypot reads them, blanks removed."""
     return traffic.decode_payloads(S.messages(spark, data_dir))
 
 
 def cap_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first messages of each connection up to its sensor's limit."""
     return traffic.cap_messages(flow(spark, data_dir))
 
 
 def cut_idle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages before each connection's first silence over 30 s."""
     return traffic.cut_idle(flow(spark, data_dir))
 
 
 def label_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept message labelled login, password or shell input."""
     return phases(spark, data_dir)
 
 
 def end_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each connection's end time and why it ended."""
     return reasons(spark, data_dir)
 
 
 def geo_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four location fields of each geolocation answer."""
     return geo.geo_fields(S.geo(spark, data_dir))
 
 
@@ -164,18 +170,22 @@ def latest_geo(spark: SparkSession, data_dir: str, cache_dir: str | None = None)
 
 
 def enrich_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each connection with the location its lookup gave at connection time."""
     return connection_geo(spark, data_dir)
 
 
 def parse_port_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's listening spec as ports and service profiles."""
     return port_specs(spark, data_dir)
 
 
 def resolve_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service profile each connection met."""
     return connection_profiles(spark, data_dir)
 
 
 def end_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections per service profile and end reason."""
     return (
         reasons(spark, data_dir)
         .join(connection_profiles(spark, data_dir).select("conn_id", "profile"), "conn_id")
@@ -192,6 +202,7 @@ def _phase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far connections got in the dialogue, per service profile."""
     per_conn = connection_profiles(spark, data_dir).select("conn_id", "profile").join(_phase_counts(spark, data_dir), "conn_id", "left")
     return per_conn.groupBy("profile").agg(
         F.count(F.lit(1)).alias("connections"),
@@ -207,6 +218,7 @@ def _durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connection durations per listening port."""
     return _durations(spark, data_dir).groupBy("honeypot_port").agg(
         F.count(F.lit(1)).alias("connections"),
         F.avg("duration_s").alias("mean_s"),
@@ -216,6 +228,7 @@ def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per client address of recorded traffic, located at its first connection."""
     conns = distinct_connections(spark, data_dir).join(connection_geo(spark, data_dir).drop("ip"), "conn_id")
     first = F.min(F.struct("opened_at", "conn_id", "geo_ok", *P.GEO_KEYS)).alias("f")
     return conns.groupBy("ip").agg(
@@ -232,6 +245,7 @@ def capture_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Username and password pairs the dialogue accepted."""
     per_conn = phases(spark, data_dir).groupBy("conn_id").agg(
         F.max(F.when(F.col("phase") == P.PHASE_LOGIN, F.struct("seq", "text")))["text"].alias("username"),
         F.max(F.when(F.col("phase") == P.PHASE_PASSWORD, F.struct("seq", "text")))["text"].alias("password"),
@@ -243,6 +257,7 @@ def capture_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of connections with a usable geolocation, per sensor."""
     conns = distinct_connections(spark, data_dir).select("conn_id", "sensor").join(connection_geo(spark, data_dir).select("conn_id", "geo_ok"), "conn_id")
     return conns.groupBy("sensor").agg(
         F.count(F.lit(1)).alias("connections"), F.count(F.when(F.col("geo_ok"), 1)).alias("located")
@@ -250,6 +265,7 @@ def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def connection_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per connection: origin, service, progress and end."""
     conns = distinct_connections(spark, data_dir).select("conn_id", "sensor", "ip", "honeypot_port")
     return (
         conns.join(connection_profiles(spark, data_dir).select("conn_id", "profile"), "conn_id", "left")
@@ -308,11 +324,13 @@ def capture_events(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def approx_daily_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct client addresses per day."""
     conns = S.connections(spark, data_dir).select(T.day_of("opened_at").alias("day_date"), "ip")
     return approx.distinct_estimate(conns, ["day_date"], "ip", "attackers_est")
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and tail connection durations per listening port."""
     return approx.duration_quantiles(_durations(spark, data_dir), ["honeypot_port"], "duration_s")
 
 

@@ -146,22 +146,27 @@ def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per client address, with the location of its first connection."""
     return imported(spark, data_dir).attacker
 
 
 def build_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One session per accepted connection event, tied to its attacker."""
     return imported(spark, data_dir).session
 
 
 def login_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login events tied to their sessions."""
     return imported(spark, data_dir).loginattempt
 
 
 def password_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Password events tied to their sessions."""
     return imported(spark, data_dir).passwordattempt
 
 
 def shell_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shell commands tied to their sessions."""
     return imported(spark, data_dir).shellcommand
 
 
