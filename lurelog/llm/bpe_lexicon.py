@@ -27,12 +27,13 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurelog.sources.work import new_path
+from lurelog.sources.work import new_path, stage
 
 LEXICON_WORDS = 50_000
 LEXICON_WORD_BYTES = 64
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 LOOP_SYMBOLS = 40
+_NEVER = (1 << 62, -1)
 
 #: Controls that Python takes for white space and the vocabulary does not.
 _CONTROLS = re.compile("[\x1c-\x1f]")
@@ -66,13 +67,16 @@ class Vocabulary:
         return self._merge_long(symbols) if len(symbols) > LOOP_SYMBOLS else self._merge_short(symbols)
 
     def _merge_short(self, symbols: list[int]) -> list[int]:
-        rule = self.merges.get
-        while len(symbols) > 1:
-            found = [(r, i) for i, pair in enumerate(zip(symbols, symbols[1:])) if (r := rule(pair))]
-            if not found:
-                break
-            (_, joined), at = min(found)
-            symbols[at : at + 2] = [joined]
+        rule, never = self.merges.get, _NEVER
+        pairs = [rule(pair, never) for pair in zip(symbols, symbols[1:])]
+        while pairs and (best := min(pairs)) is not never:
+            i = pairs.index(best)
+            symbols[i : i + 2] = [best[1]]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = rule((symbols[i - 1], symbols[i]), never)
+            if i < len(pairs):
+                pairs[i] = rule((symbols[i], symbols[i + 1]), never)
         return symbols
 
     def _merge_long(self, symbols: list[int]) -> list[int]:
@@ -204,7 +208,8 @@ class Codec(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.lexicon.get(word)
         if ids is None:
-            ids = self.vocabulary.word_ids(word)
+            pieces = _PIECES.findall(word)
+            ids = b"".join(map(self.__getitem__, pieces)) if len(pieces) > 1 else self.vocabulary.word_ids(word)
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         if len(word) <= LEXICON_WORD_BYTES:
@@ -225,10 +230,22 @@ class Codec(dict):
 
 
 def frequent_words(documents: DataFrame, n: int = LEXICON_WORDS) -> list[str]:
-    """The ``n`` most frequent words of all texts."""
+    """Up to ``n`` of the most frequent words of all texts.
+
+    Words are ranked by steps of about one percent in their count. The driver
+    gets the sizes of the steps, a few thousand numbers at most, and then the
+    words of the steps that fit whole.
+    """
     words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
     counts = words.filter((F.col("word") != "") & (F.octet_length("word") <= LEXICON_WORD_BYTES)).groupBy("word").count()
-    return [row["word"] for row in counts.orderBy(F.desc("count"), "word").limit(n).collect()]
+    steps = stage(counts.filter("count > 1").select("word", F.floor(64 * F.log2("count")).alias("step")), "word-counts")
+    room, least = n, None
+    for row in sorted(steps.groupBy("step").count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["step"]
+    return [] if least is None else [row["word"] for row in steps.filter(F.col("step") >= least).collect()]
 
 
 def _publish(spark: SparkSession, content: bytes) -> str:
