@@ -32,7 +32,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelog.llm.components import connected_components
@@ -40,6 +40,11 @@ from lurelog.llm.shingles import mix, shingle_set
 from lurelog.sources.work import stage
 
 BITMAP_WORDS = 16
+#: Sets of this size and more fill a small bitmap; they also have a wide one.
+LARGE_SET = 1500
+WIDE_BITMAP_WORDS = 256
+#: Partners that are compared with one copy of a hub's set.
+PARTNERS = 500
 BAND_GROWTH = 1.7
 #: Bytes kept of each hash for the exact test; 40 bits leave about one false
 #: match in two billion for sets of 500 shingles, one in 3,000 for 20,000.
@@ -90,8 +95,8 @@ def _tile_keys(hashes: np.ndarray, rule: JaccardRule) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def _bitmap(hashes: np.ndarray) -> np.ndarray:
-    bits = np.bincount((hashes & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+def _bitmap(hashes: np.ndarray, words: int = BITMAP_WORDS) -> np.ndarray:
+    bits = np.bincount((hashes & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -102,11 +107,12 @@ def _profiles(rule: JaccardRule):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 hashes = shingle_set(text, rule.words)
                 keys = _tile_keys(hashes, rule) if len(hashes) else hashes.view(np.int64)
-                rows.append((doc_id, len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), _bitmap(hashes), keys))
+                wide = _bitmap(hashes, WIDE_BITMAP_WORDS) if len(hashes) >= LARGE_SET else None
+                rows.append((doc_id, len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), _bitmap(hashes), wide, keys))
             if rows:
                 columns = list(zip(*rows, strict=True))
-                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-                names = ["doc_id", "n_shingles", "same", "bits", "tiles"]
+                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()))
+                names = ["doc_id", "n_shingles", "same", "bits", "wide", "tiles"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     return run
@@ -160,7 +166,8 @@ def _verify(documents: DataFrame, pairs: DataFrame, rule: JaccardRule) -> DataFr
     Every hub's set is sent once to each group of its partners; groups are
     split by salt, so a hub with very many partners is spread over tasks.
     """
-    sent = pairs.select("a", "hub", F.pmod(F.xxhash64("a"), F.lit(64)).cast("int").alias("salt"))
+    sizes = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PARTNERS).alias("groups"))
+    sent = pairs.join(sizes, "hub").select("a", "hub", F.pmod(F.xxhash64("a"), F.col("groups")).cast("int").alias("salt"))
     hubs = sent.select(F.col("hub").alias("a"), "hub", "salt").distinct()
     wanted = sent.unionByName(hubs).groupBy("a", "hub").agg(F.collect_set("salt").alias("salts"))
     texts = documents.select("doc_id", "text").join(wanted.withColumnRenamed("a", "doc_id"), "doc_id")
@@ -178,12 +185,25 @@ def _verify(documents: DataFrame, pairs: DataFrame, rule: JaccardRule) -> DataFr
     )
 
 
-def _may_link(percent: int):
-    """Whether the bit counts of two rows ``x`` and ``y`` allow a link."""
-    differing = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
+def _may_link(differing: Column, percent: int) -> Column:
+    """Whether ``differing`` bits between rows ``x`` and ``y`` allow a link."""
     return differing * (100 + percent) <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))
 
 
+def _narrow_difference() -> Column:
+    return sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
+
+
+def _may_link_wide(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs that the wide bitmaps allow too, where both sets have one."""
+    large = profiles.filter("wide is not null").select("doc_id", "n_shingles", "wide")
+    x, y = large.alias("x"), large.alias("y")
+    joined = pairs.join(x, F.col("x.doc_id") == F.col("hub"), "left").join(y, F.col("y.doc_id") == F.col("a"), "left")
+    counts = F.zip_with("x.wide", "y.wide", lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    differing = F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+    return joined.filter(F.coalesce(_may_link(differing, percent), F.lit(True))).select("hub", "a")
+
+
 def jaccard_groups(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``documents``.
 
@@ -195,7 +215,7 @@ def jaccard_groups(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> D
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stage(
         documents.mapInArrow(
-            _profiles(rule), "doc_id long, n_shingles long, same binary, bits array<long>, tiles array<long>"
+            _profiles(rule), "doc_id long, n_shingles long, same binary, bits array<long>, wide array<long>, tiles array<long>"
         ),
         "profiles",
     )
@@ -229,11 +249,11 @@ def jaccard_groups(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> D
     )
     x, y = members.alias("x"), members.alias("y")
     across = (
-        x.join(y, (F.col("x.tile") == F.col("y.tile")) & (F.col("x.component") < F.col("y.component")) & _may_link(rule.percent))
+        x.join(y, (F.col("x.tile") == F.col("y.tile")) & (F.col("x.component") < F.col("y.component")) & _may_link(_narrow_difference(), rule.percent))
         .select(F.col("x.doc_id").alias("hub"), F.col("y.doc_id").alias("a"))
         .distinct()
     )
-    across = stage(across, "across")
+    across = stage(_may_link_wide(across, some, rule.percent), "across")
     far = _verify(documents, across, rule) if across.take(1) else near.limit(0)
 
     same = copies.filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
