@@ -32,7 +32,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelog.llm.components import connected_components
@@ -45,6 +45,7 @@ LARGE_SET = 1500
 WIDE_BITMAP_WORDS = 256
 #: Partners that are compared with one copy of a hub's set.
 PARTNERS = 500
+KNOWN_SETS = 500_000
 BAND_GROWTH = 1.7
 #: Bytes kept of each hash for the exact test; 40 bits leave about one false
 #: match in two billion for sets of 500 shingles, one in 3,000 for 20,000.
@@ -106,18 +107,39 @@ def _profiles(rule: JaccardRule):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 hashes = shingle_set(text, rule.words)
-                keys = _tile_keys(hashes, rule) if len(hashes) else hashes.view(np.int64)
                 wide = _bitmap(hashes, WIDE_BITMAP_WORDS) if len(hashes) >= LARGE_SET else None
-                rows.append((doc_id, len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), _bitmap(hashes), wide, keys))
+                rows.append((doc_id, len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), _bitmap(hashes), wide))
             if rows:
                 columns = list(zip(*rows, strict=True))
-                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()))
-                names = ["doc_id", "n_shingles", "same", "bits", "wide", "tiles"]
+                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+                names = ["doc_id", "n_shingles", "same", "bits", "wide"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     return run
 
 
+def _tiles(rule: JaccardRule):
+    """Tiles of each document. Of the documents with equal sets that a task
+    meets, one is enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[bytes] = set()
+        for batch in batches:
+            ids, keys = [], []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                hashes = shingle_set(text, rule.words)
+                same = xxhash.xxh3_128_digest(hashes.tobytes())
+                if len(hashes) and same not in known:
+                    if len(known) >= KNOWN_SETS:
+                        known.clear()
+                    known.add(same)
+                    ids.append(doc_id)
+                    keys.append(_tile_keys(hashes, rule))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "tiles"])
+
+    return run
+
+
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,18 +237,24 @@ def jaccard_groups(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> D
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stage(
         documents.mapInArrow(
-            _profiles(rule), "doc_id long, n_shingles long, same binary, bits array<long>, wide array<long>, tiles array<long>"
+            _profiles(rule), "doc_id long, n_shingles long, same binary, bits array<long>, wide array<long>"
         ),
         "profiles",
     )
     some = profiles.filter("n_shingles > 0 and doc_id is not null")
     firsts = some.groupBy("same").agg(F.min("doc_id").alias("first"))
     copies = stage(some.select("doc_id", "same").join(firsts, "same").select("doc_id", "first"), "copies")
-    distinct = copies.filter("doc_id = first").select("doc_id").distinct()
 
-    every = some.select("doc_id", F.explode("tiles").alias("tile"))
-    shared = every.groupBy("tile").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("_last")).filter("hub < _last")
-    tiles = stage(every.join(shared.select("tile", "hub"), "tile").join(distinct, "doc_id", "left_semi"), "tiles")
+    # Most tiles hold one document and end here, after their only shuffle.
+    every = documents.filter("doc_id is not null").mapInArrow(_tiles(rule), "doc_id long, tiles array<long>")
+    inside = Window.partitionBy("tile")
+    met = every.select("doc_id", F.explode("tiles").alias("tile")).select(
+        "*", F.min("doc_id").over(inside).alias("_first"), F.max("doc_id").over(inside).alias("_last")
+    )
+    met = met.filter("_first < _last").join(copies, "doc_id").select("tile", F.col("first").alias("doc_id")).distinct()
+    met = stage(met, "met")
+    shared = met.groupBy("tile").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("_last")).filter("hub < _last")
+    tiles = stage(met.join(shared.select("tile", "hub"), "tile"), "tiles")
 
     nearest = (
         tiles.filter("doc_id <> hub")
