@@ -1,8 +1,7 @@
 """Cheap estimates for fleet-scale data.
 
-* ``distinct_estimate`` - a HyperLogLog++ estimate per group, with an exact
-  count for groups whose estimate is small (where a relative error would
-  show as a wrong small number).
+* ``distinct_estimate`` - a HyperLogLog++ estimate per group. Where small
+  numbers must be right, groups with a small estimate can be counted exactly.
 * ``heavy_hitters`` - values holding at least a share of all rows. Counts are
   pre-aggregated on the map side, so only one row per value and partition is
   shuffled; the counts are then exact, which meets any error bound.
@@ -19,12 +18,14 @@ EXACT_BELOW = 1000
 
 
 def distinct_estimate(
-    df: DataFrame, keys: list[str], value: str, out_col: str, rsd: float = RELATIVE_SD, exact_below: int = EXACT_BELOW
+    df: DataFrame, keys: list[str], value: str, out_col: str, rsd: float = RELATIVE_SD, exact_below: int | None = None
 ) -> DataFrame:
     """Per ``keys``, an estimate of the number of distinct ``value``s as a
     double: HyperLogLog++ with relative standard deviation ``rsd``, replaced
-    by the exact count for groups whose estimate is under ``exact_below``."""
+    by the exact count for groups whose estimate is under ``exact_below``, if given."""
     est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    if exact_below is None:
+        return est.select(*keys, F.col("_est").cast("double").alias(out_col))
     small = est.filter(F.col("_est") < exact_below).select(*keys)
     exact = (
         df.join(small, keys, "left_semi")

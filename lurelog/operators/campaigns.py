@@ -5,7 +5,7 @@ text containing ``://``; campaigns are the connected groups of that link.
 They are found by label propagation on the bipartite graph of attackers and
 commands: each attacker starts with its own id as label, every command takes
 the smallest label of its attackers, every attacker the smallest label of its
-commands, until no label changes. A command sent by very many attackers is
+commands, then the label of its label, until none changes. A command sent by very many attackers is
 one group with map-side pre-aggregation, never a list of attacker pairs.
 Each round's labels are written as an intermediate table, which keeps the
 plan short however many rounds there are.
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from lurelog.sources.work import stage
 
-MAX_ROUNDS = 1000
-
 
 def download_edges(tables) -> DataFrame:
     """Distinct (attacker_id, command) of commands holding ``://``."""
@@ -28,24 +26,25 @@ def download_edges(tables) -> DataFrame:
     return cmds.join(owner, "session_id").select("attacker_id", "command").distinct()
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``attacker_id, campaign_id`` (smallest attacker id of its group)."""
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """``attacker_id, campaign_id`` (smallest attacker id of its group).
+
+    Labels only fall, so the rounds end. Taking over the label of one's label
+    about doubles the reach of each round, so long chains settle quickly."""
     edges = stage(edges, "campaign-edges")
     labels = stage(edges.select("attacker_id").distinct().withColumn("label", F.col("attacker_id")), "campaign-labels")
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         per_command = edges.join(labels, "attacker_id").groupBy("command").agg(F.min("label").alias("label"))
         offered = edges.join(per_command, "command").groupBy("attacker_id").agg(F.min("label").alias("offered"))
-        updated = labels.join(offered, "attacker_id", "left").select(
-            "attacker_id",
-            F.least("label", F.coalesce("offered", "label")).alias("label"),
-            (F.col("offered") < F.col("label")).alias("_changed"),
+        nearer = stage(labels.join(offered, "attacker_id"), "campaign-offers")
+        further = nearer.select(F.col("attacker_id").alias("offered"), F.col("offered").alias("further"))
+        updated = stage(
+            nearer.join(further, "offered").select("attacker_id", "label", F.least("offered", "further").alias("updated")), "campaign-labels"
         )
-        updated = stage(updated, "campaign-labels")
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.select("attacker_id", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "campaign_id")
-    raise RuntimeError(f"campaign labels did not settle within {max_rounds} rounds")
+        changed = bool(updated.filter("updated < label").take(1))
+        labels = updated.select("attacker_id", F.col("updated").alias("label"))
+    return labels.withColumnRenamed("label", "campaign_id")
 
 
 def attacker_campaigns(tables) -> DataFrame:

@@ -141,9 +141,3 @@ def previous_value(
     order of ``order_col`` (null for the first row); ``value`` must not be
     null."""
     return fill_forward(df, keys, [order_col], bucket, F.col(value), out_col, include_current=False)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Marks a lookup table for broadcast after checking its row count; a
-    larger table is joined by shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df

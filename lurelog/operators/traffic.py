@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from lurelog.functions import patterns as P
 from lurelog.functions import text as T
-from lurelog.operators.ordered import broadcast_if_small, fill_forward, rank_within
+from lurelog.operators.ordered import fill_forward, rank_within
 
 SEQ_BUCKET = 1 << 16
 IDLE_MICROS = P.IDLE_TIMEOUT_SECONDS * 1_000_000
@@ -76,7 +76,7 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
 
 def connection_limits(connections: DataFrame, sensor_configs: DataFrame) -> DataFrame:
     """``conn_id, opened_at, limit`` per distinct connection."""
-    limits = broadcast_if_small(sensor_configs.select("sensor", "max_messages"))
+    limits = sensor_configs.select("sensor", "max_messages")
     return (
         dedupe_connections(connections)
         .join(limits, "sensor", "left")

@@ -57,10 +57,12 @@ WHERE f.cut IS NULL OR g.seq < f.cut
 
 
 def _shared(spark: SparkSession, data_dir: str, name: str, build):
+    """A result kept for the session until one of its input tables changes."""
     key = (id(spark), data_dir.rstrip("/"), name)
-    if key not in _SHARED:
-        _SHARED[key] = build()
-    return _SHARED[key]
+    version = S.version(spark, data_dir, "connections", "messages", "sensor_configs")
+    if key not in _SHARED or _SHARED[key][0] != version:
+        _SHARED[key] = (version, build())
+    return _SHARED[key][1]
 
 
 def forget_shared() -> None:
@@ -84,7 +86,7 @@ def flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _shared(spark, data_dir, "phases", lambda: stage(traffic.label_phases(traffic.kept_messages(flow(spark, data_dir))), "phases"))
+    return _shared(spark, data_dir, "phases", lambda: stage(traffic.label_phases(traffic.kept_messages(flow(spark, data_dir)), known_only=False), "phases"))
 
 
 def reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,7 +328,7 @@ def capture_events(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def approx_daily_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct client addresses per day."""
     conns = S.connections(spark, data_dir).select(T.day_of("opened_at").alias("day_date"), "ip")
-    return approx.distinct_estimate(conns, ["day_date"], "ip", "attackers_est")
+    return approx.distinct_estimate(conns, ["day_date"], "ip", "attackers_est", exact_below=approx.EXACT_BELOW)
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ tables write to a new folder under the session's work folder unless a
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +38,12 @@ _IMPORTS: dict = {}
 def imported(spark: SparkSession, data_dir: str, clean: bool = False) -> Imported:
     """The full import of a folder's ``log_lines`` (no checkpoint). Its
     intermediate tables are written once per session and folder and then
-    shared by every job that reads the import."""
+    shared by every job that reads the import, until ``log_lines`` changes."""
     key = (id(spark), data_dir.rstrip("/"), clean)
-    if key not in _IMPORTS:
-        _IMPORTS[key] = import_logs(S.log_lines(spark, data_dir), clean=clean)
-    return _IMPORTS[key]
+    version = S.version(spark, data_dir, "log_lines")
+    if key not in _IMPORTS or _IMPORTS[key][0] != version:
+        _IMPORTS[key] = (version, import_logs(S.log_lines(spark, data_dir), clean=clean))
+    return _IMPORTS[key][1]
 
 
 def forget_imports() -> None:
@@ -70,20 +72,20 @@ def run_import(
     until=None,
     clean: bool = False,
     carry_sessions: bool = True,
-    full_import: Imported | None = None,
+    full_import: Callable[[], Imported] | None = None,
 ) -> dict | None:
     """One import run into ``store``: reads the stored checkpoint, imports the
     newer records and commits the five tables, the rejects and the
     checkpoint as one batch. Returns the manifest, or None when no event is
-    new (then nothing is written). ``full_import`` is an already computed
-    import of all records, used when the store is still empty."""
+    new (then nothing is written). ``full_import`` gives an import of
+    all records; it is called only when the store is still empty."""
     last = store.latest()
     since = last["checkpoint"] if last else None
     stored = stored_state(store, last) if last else None
     if stored is not None and not carry_sessions:
         stored.session_keys = stored.session_keys.limit(0)
     if last is None and until is None and full_import is not None:
-        imp = full_import
+        imp = full_import()
     else:
         imp = import_logs(log_lines, since=since, until=until, clean=clean, stored=stored)
     summary = event_summary(imp.events).collect()[0]
@@ -217,7 +219,7 @@ def run_etl(
     """Imports all port logs into the store, with checkpoint and rejects, and
     exports the five tables as CSV after a non-empty import."""
     store = _store(spark, store_dir)
-    manifest = run_import(store, S.log_lines(spark, data_dir), clean=clean, full_import=imported(spark, data_dir, clean))
+    manifest = run_import(store, S.log_lines(spark, data_dir), clean=clean, full_import=lambda: imported(spark, data_dir, clean))
     tables = stored_tables(store)
     if manifest is not None:
         export_tables(spark, tables, export_dir or f"{store.root}/exports")
@@ -248,7 +250,7 @@ def append_tables(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Commits one import's rows to the store as one batch; returns per table
     the committed batch and its rows."""
     store = _store(spark, store_dir)
-    manifest = run_import(store, S.log_lines(spark, data_dir), full_import=imported(spark, data_dir))
+    manifest = run_import(store, S.log_lines(spark, data_dir), full_import=lambda: imported(spark, data_dir))
     if manifest is None:
         return spark.createDataFrame([], "batch INT, table_name STRING, row_count BIGINT")
     counts = json.loads(manifest["row_counts"])

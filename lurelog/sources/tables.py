@@ -41,6 +41,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    """Size, file count and time of change of each table's files: it differs
+    once a table has grown or was written anew."""
+    found = []
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(path):
+            summary = files.getContentSummary(path)
+            found.append((name, summary.getLength(), summary.getFileCount(), files.getFileStatus(path).getModificationTime()))
+    return tuple(found)
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Selects a table's documented columns, cast to their documented types."""
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in SCHEMAS[name]])

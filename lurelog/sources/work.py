@@ -52,5 +52,7 @@ def read_if_present(spark: SparkSession, path: str, ddl: str) -> DataFrame | Non
         df = spark.read.schema(ddl).parquet(path)
         df.limit(1).collect()
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

@@ -1,7 +1,9 @@
 import os
 
+from lurelog.operators import campaigns
 from lurelog.operators.campaigns import attacker_campaigns, connected_groups
 from lurelog.plans.import_jobs import imported, table_frames
+from lurelog.sources.work import stage
 
 
 def test_groups_of_a_small_graph(spark):
@@ -10,6 +12,16 @@ def test_groups_of_a_small_graph(spark):
     assert sorted(map(tuple, connected_groups(e).collect())) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 5)]
 
 
+def test_a_long_chain_settles_quickly(spark, monkeypatch):
+    # Made-up attackers, each sharing one command with the next.
+    rounds = []
+    monkeypatch.setattr(campaigns, "stage", lambda df, name: rounds.append(name) or stage(df, name))
+    chain = [(i, f"c{i + k}") for i in range(1, 3001) for k in (0, 1)]
+    groups = connected_groups(spark.createDataFrame(chain, "attacker_id BIGINT, command STRING"))
+    assert groups.count() == 3000 and groups.filter("campaign_id <> 1").count() == 0
+    assert rounds.count("campaign-offers") < 36
+
+
 def test_campaigns_match_union_find(spark, data_root):
     tables = table_frames(imported(spark, os.path.join(data_root, "sf0.001")))
     owner = {r["id"]: r["attacker_id"] for r in tables["session"].collect()}
