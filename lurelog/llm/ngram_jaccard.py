@@ -242,8 +242,13 @@ def jaccard_groups(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> D
         "profiles",
     )
     some = profiles.filter("n_shingles > 0 and doc_id is not null")
-    firsts = some.groupBy("same").agg(F.min("doc_id").alias("first"))
-    copies = stage(some.select("doc_id", "same").join(firsts, "same").select("doc_id", "first"), "copies")
+    # Written first, so that the join can split a very large group of copies.
+    repeated = some.groupBy("same").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("_last")).filter("first < _last")
+    firsts = stage(repeated.select("same", "first"), "firsts")
+    copies = stage(
+        some.select("doc_id", "same").join(firsts, "same", "left").select("doc_id", F.coalesce("first", "doc_id").alias("first")),
+        "copies",
+    )
 
     # Most tiles hold one document and end here, after their only shuffle.
     every = documents.filter("doc_id is not null").mapInArrow(_tiles(rule), "doc_id long, tiles array<long>")
