@@ -1,8 +1,9 @@
 """CSV export of the five tables for a reporting tool.
 
-Each table becomes ``<table>.csv``: a folder of CSV part files written by the
-executors, parts in id order (``part-00000`` holds the smallest ids), each part
-with the header line. Values read back unchanged: surrounding spaces, commas,
+Each table becomes ``<table>.csv``: a folder of part files written by the
+executors. Joined in name order (``cat <table>.csv/part-*`` or ``hadoop fs
+-getmerge``) the parts are one CSV file: the header line, then every row by id.
+Values read back unchanged: surrounding spaces, commas,
 quotes and newlines are kept, such fields are quoted with ``"`` and inner
 quotes doubled, null is an empty field and times read
 ``yyyy-MM-dd HH:mm:ss``.
@@ -11,9 +12,9 @@ quotes doubled, null is an empty field and times read
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
-    "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -33,11 +34,15 @@ def csv_path(out_dir: str, table: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.orderBy("id").write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Writes ``df``, whose ``id`` is at least 0 and never null."""
+    header = df.sparkSession.createDataFrame([(-1, ",".join(df.columns))], "id BIGINT, line STRING")
+    lines = df.select(F.col("id").cast("long").alias("id"), F.to_csv(F.struct(*df.columns), CSV_OPTIONS).alias("line"))
+    header.unionByName(lines).orderBy("id").select("line").write.mode("overwrite").text(path)
 
 
 def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    return spark.read.schema(ddl).options(**READ_OPTIONS).csv(path)
+    """The rows of an exported table. The header line is the one without a number as id."""
+    return spark.read.schema(ddl).options(**READ_OPTIONS).csv(path).filter("id is not null")
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
