@@ -163,12 +163,17 @@ def geo_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_geo(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
-    """Merges all geo rows into the stored cache (newer wins) and returns it."""
-    path = cache_dir or new_path(spark, "geo-cache")
-    cache = read_if_present(spark, f"{path}/current", "ip STRING, looked_up_at TIMESTAMP_NTZ, body STRING")
-    merged = stage(geo.merge_geo_cache(cache, S.geo(spark, data_dir)), "geo-merge")
-    merged.write.mode("overwrite").parquet(f"{path}/current")
-    return geo.latest_geo(spark.read.parquet(f"{path}/current"))
+    """Merges all geo rows into the stored cache (newer wins) and returns it.
+
+    The cache only grows by the answers that change it, so a run that fails
+    loses nothing and can be repeated.
+    """
+    path, ddl = f"{cache_dir or new_path(spark, 'geo-cache')}/current", "ip STRING, looked_up_at TIMESTAMP_NTZ, body STRING"
+    cache = read_if_present(spark, path, ddl)
+    merged = geo.merge_geo_cache(cache, S.geo(spark, data_dir))
+    changed = merged if cache is None else merged.subtract(cache)
+    changed.write.mode("append").parquet(path)
+    return geo.latest_geo(geo.merge_geo_cache(None, spark.read.schema(ddl).parquet(path)))
 
 
 def enrich_geo(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Results kept for a session follow their input; stores fail loudly."""
 
 import os
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -37,3 +39,18 @@ def test_only_a_missing_store_is_empty(spark, scratch):
     with pytest.raises(Exception) as raised:
         TableStore(spark, "nosuchscheme://x/y").manifests()
     assert not isinstance(raised.value, AnalysisException) or raised.value.getCondition() != "PATH_NOT_FOUND"
+
+
+def test_geo_cache_keeps_what_it_has(spark, scratch):
+    def merge(*rows):
+        table = spark.createDataFrame(rows, "ip string, looked_up_at timestamp_ntz, body string")
+        table.write.mode("overwrite").parquet(f"{scratch}/geo.parquet")
+        found = capture_jobs.latest_geo(spark, scratch, f"{scratch}/cache").collect()
+        return {r["ip"]: r["body"] for r in found}, set(Path(scratch, "cache").rglob("*.parquet"))
+
+    early, late = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    first, files = merge(("a", late, "{}"), ("b", early, "old"), ("b", early, "old"))
+    assert first == {"a": "{}", "b": "old"}
+    second, more = merge(("a", early, "stale"), ("b", late, "new"), ("c", late, None))
+    assert second == {"a": "{}", "b": "new", "c": None}
+    assert files < more
