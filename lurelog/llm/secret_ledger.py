@@ -56,7 +56,16 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", 27, needs=("-----BEGIN ",)),
+    # Up to the END line, whatever stands between: headers, or line breaks
+    # escaped as in JSON. A key cut off before that line ends with its base64.
+    SecretRule(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----|(?:(?:Proc-Type|DEK-Info):[^\n\\]*|\\+[nr/]|[A-Za-z0-9+/=\s])*)",
+        27,
+        needs=("-----BEGIN ",),
+        version=2,
+    ),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40, needs=("eyJ",)),
     SecretRule("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,256}:[^\s/:@]{1,256}@", 10, needs=("://",)),
 )
