@@ -20,11 +20,10 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-#: Adaptive measures, each with the least distance above the upper quartile
+#: Adaptive measures, each with the least distance above the ninth decile
 #: that counts as far out, so that a source whose texts are all alike does not
 #: reject the first text that differs a little.
-ADAPTIVE = {"symbol_share": 0.1, "dup_line_share": 0.5, "mean_word_chars": 4.0}
-SPREADS = 3.0
+ADAPTIVE = {"symbol_share": 0.01, "dup_line_share": 0.34, "mean_word_chars": 1.0}
 MIN_GROUP_ROWS = 100
 
 
@@ -100,21 +99,22 @@ def cutoffs(measured: DataFrame) -> DataFrame:
     """One row per language and source with the highest value that each
     adaptive measure may have there.
 
-    A cutoff lies ``SPREADS`` quartile distances above the upper quartile.
+    A cutoff lies as far above the ninth decile as that lies above the median.
+    Most texts have no symbols or repeated lines, so quartiles would be equal.
     Groups under ``MIN_GROUP_ROWS`` rows take the cutoffs of their language.
     A null language or source is a group of its own.
     """
 
-    def quartiles(*keys: str) -> DataFrame:
-        sketches = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in ADAPTIVE]
+    def quantiles(*keys: str) -> DataFrame:
+        sketches = [F.percentile_approx(m, [0.5, 0.9], 1000).alias(m) for m in ADAPTIVE]
         return _shares(measured).filter("n_words > 0").groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), *sketches)
 
-    own, whole = quartiles("lang", "source"), quartiles("lang").select(F.col("lang").alias("_lang"), F.struct(*ADAPTIVE).alias("whole"))
+    own, whole = quantiles("lang", "source"), quantiles("lang").select(F.col("lang").alias("_lang"), F.struct(*ADAPTIVE).alias("whole"))
     joined = own.join(whole, F.col("lang").eqNullSafe(F.col("_lang")), "left")
 
     def cutoff(name: str, margin: float) -> Column:
         q = F.when(F.col("rows") >= MIN_GROUP_ROWS, F.col(name)).otherwise(F.col("whole")[name])
-        return (q[1] + F.greatest(F.lit(margin), SPREADS * (q[1] - q[0]))).alias(f"max_{name}")
+        return (q[1] + F.greatest(F.lit(margin), q[1] - q[0])).alias(f"max_{name}")
 
     return joined.select("lang", "source", *(cutoff(m, margin) for m, margin in ADAPTIVE.items()))
 
