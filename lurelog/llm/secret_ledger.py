@@ -132,11 +132,14 @@ def find_secrets(versions: DataFrame, ledger_dir: str, keep: list[str], rules: t
     """
     update_ledger(versions, ledger_dir, rules)
     order = F.create_map(*(part for i, rule in enumerate(rules) for part in (F.lit(rule.name), F.lit(i))))
+    keys = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), F.lit(rule.key))))
     current = F.array(*(F.lit(rule.key) for rule in rules))
     ledger = (
         versions.sparkSession.read.schema(LEDGER)
         .parquet(ledger_dir)
         .filter(F.arrays_overlap("rules", current))
+        # A row names the rule versions that made its findings.
+        .select("blob", F.filter("findings", lambda f: F.array_contains("rules", keys[f["rule"]])).alias("findings"))
         .groupBy("blob")
         .agg(F.flatten(F.collect_set("findings")).alias("all"))
         .filter(F.size("all") > 0)
