@@ -26,7 +26,7 @@ from lurelog.sources.work import stage
 MIN_TEMPLATE_PAGES = 5
 MIN_TEMPLATE_SHARE = 0.2
 
-FURNITURE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "iframe", "object"}
+FURNITURE_TAGS = {"nav", "header", "footer", "aside", "menu", "dialog", "button", "select", "iframe", "object"}
 FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "alert", "dialog"}
 #: Words that sites use in class and id attributes.
 FURNITURE_NAMES = {
@@ -35,6 +35,10 @@ FURNITURE_NAMES = {
     "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "share", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: An element with such a name, or a form, can also be a wrapper around the
+#: page: it is if it holds this share of the text, or the main element or longest
+#: article and more text than stands outside such elements.
+WRAPPER_SHARE = 0.9
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE_TAGS = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
@@ -47,6 +51,7 @@ PROSE_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li"
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
+    |<(?:svg|math)\b[^>]*+(?<=/)>
     |<(?P<raw>script|style|noscript|template|svg|math|textarea|title)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attrs>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |</?[a-z][^>]*+(?:>|\Z)
@@ -99,19 +104,34 @@ def _is_furniture(tag: str, attrs: str) -> bool:
         name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in FURNITURE_ROLES:
             return True
-        if name in ("class", "id") and not FURNITURE_NAMES.isdisjoint(_NAME_PARTS.findall(value)):
-            return True
     return False
 
 
+def _has_furniture_name(tag: str, attrs: str) -> bool:
+    if tag == "form":
+        return True
+    if not attrs or tag in ("html", "body", "main"):
+        return False
+    values = ((m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attrs) if m[1].lower() in ("class", "id"))
+    return any(not FURNITURE_NAMES.isdisjoint(_NAME_PARTS.findall(value)) for value in values)
+
+
 class _Reader:
-    """Reads markup into three nested scopes: articles, main element, body."""
+    """Reads markup into three nested scopes: articles, main element, body.
+
+    Elements with furniture names are left out unless their number is in
+    ``wrappers``. Without ``wrappers`` all are read, and ``boxes`` tells where
+    they, the articles and the main element lie in the body's pieces.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: set[int] | None) -> None:
+        self.wrappers = wrappers
+        self.named = 0
+        self.boxes: list[tuple[str, int, int, int]] = []  # kind, number, first and last piece
         self.scopes = {"article": Page(), "main": Page(), "body": Page()}
         self.inside = {"article": 0, "main": 0, "body": 1}
         self.hidden = 0
-        self.open: list[tuple[str, bool, dict[str, int]]] = []  # tag, furniture, first piece by scope
+        self.open: list[tuple[str, bool, dict[str, int], int]] = []  # tag, furniture, first piece by scope, number of a named one
 
     def add(self, text: str) -> None:
         if not self.hidden:
@@ -122,8 +142,11 @@ class _Reader:
     def start(self, tag: str, attrs: str) -> None:
         if tag not in INLINE_TAGS and self.open and self.open[-1][0] == "p":
             self.close(len(self.open) - 1)
-        furniture = _is_furniture(tag, attrs)
-        self.open.append((tag, furniture, {s: len(page.pieces) for s, page in self.scopes.items() if self.inside[s]}))
+        furniture, number = _is_furniture(tag, attrs), 0
+        if _has_furniture_name(tag, attrs):
+            self.named = number = self.named + 1
+            furniture = furniture or self.wrappers is not None and number not in self.wrappers
+        self.open.append((tag, furniture, {s: len(page.pieces) for s, page in self.scopes.items() if self.inside[s]}, number))
         self.hidden += furniture
         if tag in self.inside and tag != "body":
             self.inside[tag] += 1
@@ -136,7 +159,10 @@ class _Reader:
 
     def close(self, depth: int) -> None:
         while len(self.open) > depth:
-            tag, furniture, starts = self.open.pop()
+            tag, furniture, starts, number = self.open.pop()
+            if self.wrappers is None and not self.hidden:
+                kinds = ["named"] * (number > 0) + [tag] * (tag in ("article", "main"))
+                self.boxes += [(kind, number, starts["body"], len(self.scopes["body"].pieces)) for kind in kinds]
             if tag in self.inside and tag != "body":
                 self.inside[tag] -= 1
             if not self.hidden and tag not in INLINE_TAGS and tag not in ("html", "body"):
@@ -146,11 +172,31 @@ class _Reader:
             self.hidden -= furniture
 
 
+def _wrappers(reader: _Reader) -> set[int]:
+    """Numbers of the named elements that hold the page's own text."""
+    sizes = [0]
+    for piece in reader.scopes["body"].pieces:
+        sizes.append(sizes[-1] + len("".join(piece.split())))
+    size = lambda box: sizes[box[3]] - sizes[box[2]]
+    cores = [max(own, key=size) for kind in ("article", "main") if (own := [b for b in reader.boxes if b[0] == kind and size(b)])]
+    rest, at = sizes[-1], 0  # text outside all named elements
+    for _, _, first, last in sorted((b for b in reader.boxes if b[0] == "named"), key=lambda b: b[2]):
+        rest, at = rest - max(sizes[last] - sizes[max(first, at)], 0), max(last, at)
+    holds = lambda box: size(box) > rest and any(box[2] <= core[2] and core[3] <= box[3] for core in cores)
+    return {b[1] for b in reader.boxes if b[0] == "named" and (holds(b) or size(b) and size(b) >= WRAPPER_SHARE * sizes[-1])}
+
+
 def parse_page(source: str | None) -> Page:
     """The page's articles, or its main element, or else its body, without
     named furniture. Broken markup is read as far as it goes: an end tag
     closes all that is open inside its element, and a stray one is ignored."""
-    source, reader, at = source or "", _Reader(), 0
+    reader = _read(source or "", None)
+    scopes = _read(source or "", _wrappers(reader)).scopes if reader.named else reader.scopes
+    return next((page for page in scopes.values() if "".join(page.pieces).strip()), scopes["body"])
+
+
+def _read(source: str, wrappers: set[int] | None) -> _Reader:
+    reader, at = _Reader(wrappers), 0
     for m in _MARKUP.finditer(source):
         if m.start() > at:
             reader.add(html.unescape(source[at : m.start()]))
@@ -167,8 +213,7 @@ def parse_page(source: str | None) -> Page:
     if at < len(source):
         reader.add(html.unescape(source[at:]))
     reader.close(0)
-    scopes = reader.scopes
-    return next((page for page in scopes.values() if "".join(page.pieces).strip()), scopes["body"])
+    return reader
 
 
 def _subtree_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
