@@ -25,6 +25,8 @@ from lurelog.sources.work import stage
 
 MIN_TEMPLATE_PAGES = 5
 MIN_TEMPLATE_SHARE = 0.2
+#: So many different pages are enough for a block on a host of any size.
+SURE_TEMPLATE_PAGES = 20
 
 FURNITURE_TAGS = {"nav", "header", "footer", "aside", "menu", "dialog", "button", "select", "iframe", "object"}
 FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "alert", "dialog"}
@@ -81,13 +83,14 @@ class Page:
     def key(self, name: str, start: int, end: int) -> int:
         return _hash(name + " " + " ".join("".join(self.pieces[start:end]).split()))
 
-    def keys(self) -> dict[int, int]:
-        """Hash of each subtree with text, and of the page's text around it."""
+    def keys(self) -> dict[int, tuple[int, bool]]:
+        """Hash of each subtree with text, with that of the page's text around it
+        and whether it is a block, not a piece of prose."""
         found = {}
         for name, start, end in self.subtrees:
             if "".join(self.pieces[start:end]).strip():
                 around = "".join(self.pieces[:start]) + " " + "".join(self.pieces[end:])
-                found[self.key(name, start, end)] = _hash(" ".join(around.split()))
+                found[self.key(name, start, end)] = _hash(" ".join(around.split())), name not in PROSE_TAGS
         return found
 
 
@@ -217,9 +220,14 @@ def _read(source: str, wrappers: set[int] | None) -> _Reader:
 
 
 def _subtree_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The subtrees of each page, and a row of kind "page" for its whole text."""
     for frame in frames:
-        rows = [(host, key, around) for host, source in zip(frame["host"], frame["html"], strict=True) for key, around in parse_page(source).keys().items()]
-        yield pd.DataFrame(rows, columns=["host", "key", "around"])
+        rows = []
+        for host, number, source in zip(frame["host"], frame["page"], frame["html"], strict=True):
+            page = parse_page(source)
+            rows.append((host, number, 0, _hash(page.text()), "page"))
+            rows += [(host, number, key, around, "block" if block else "prose") for key, (around, block) in page.keys().items()]
+        yield pd.DataFrame(rows, columns=["host", "page", "key", "around", "kind"])
 
 
 def _texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -229,16 +237,22 @@ def _texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``(host, keys)``: hashes of the subtrees that each host repeats.
+    """``(host, page, keys)``: hashes of the subtrees of each page that its
+    host repeats.
 
     A subtree counts once for each different text around it. At least
     ``MIN_TEMPLATE_PAGES`` of them and ``MIN_TEMPLATE_SHARE`` of the host's
-    pages make it a template, which bounds the keys of a host.
+    different pages make it a template. For a block, such as the menu of one
+    section, ``SURE_TEMPLATE_PAGES`` are enough; a heading or a short paragraph
+    can recur that often in the texts of a large host.
     """
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    found = pages.mapInPandas(_subtree_keys, "host string, key long, around long").distinct()
-    counts = found.groupBy("host", "key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MIN_TEMPLATE_PAGES)
-    return counts.join(sizes, "host").filter(F.col("n") >= MIN_TEMPLATE_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list("key").alias("keys"))
+    found = stage(pages.mapInPandas(_subtree_keys, "host string, page long, key long, around long, kind string"), "subtrees")
+    sizes = found.filter("kind = 'page'").select("host", "around").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    different = found.filter("kind <> 'page'").select("host", "key", "around", "kind").distinct()
+    counts = different.groupBy("host", "key", "kind").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MIN_TEMPLATE_PAGES)
+    enough = (F.col("n") >= MIN_TEMPLATE_SHARE * F.col("pages")) | (F.col("kind") == "block") & (F.col("n") >= SURE_TEMPLATE_PAGES)
+    templates = stage(counts.join(sizes, "host").filter(enough).select("host", "key"), "templates")
+    return found.join(templates, ["host", "key"]).groupBy("host", "page").agg(F.collect_set("key").alias("keys"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -249,7 +263,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     is not named furniture. Other columns are ignored.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
-    pages = pages.select("page_id", "url", "html", F.nullif(host, F.lit("")).alias("host"))
-    templates = stage(site_templates(pages.filter("host is not null")), "templates")
-    joined = pages.join(templates, "host", "left").select("page_id", "url", "html", "keys")
+    pages = pages.select("page_id", "url", "html", F.nullif(host, F.lit("")).alias("host"), F.xxhash64("html").alias("page"))
+    templates = stage(site_templates(pages.filter("host is not null")), "page-templates")
+    joined = pages.join(templates, ["host", "page"], "left").select("page_id", "url", "html", "keys")
     return joined.mapInPandas(_texts, "page_id long, url string, text string, n_chars long")
