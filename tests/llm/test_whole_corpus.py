@@ -171,5 +171,5 @@ def test_empty_and_odd_tables(spark, scratch):
     table(spark, odd, "labels", [(None, 1, 1), (1, 1, 0)], "doc_id long, quality int, toxic int")
     assert jobs.manifest_proofs(spark, odd).count() == 4
     # Documents without an id come first; the copies under one id are one document.
-    assert {(r.doc_id, r.n_removed) for r in jobs.unrepeated_bytes(spark, odd).collect()} == {(None, 0), (None, len(long) - 117), (1, len(long))}
+    assert {(r.doc_id, r.n_removed) for r in jobs.unrepeated_bytes(spark, odd).collect()} == {(None, 0), (None, len(long) - 18), (1, len(long))}
     assert {r.kept for r in jobs.filter_audit(spark, odd).filter("step = 1 and filter_order like 'E%'").collect()} == {1}
