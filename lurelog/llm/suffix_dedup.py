@@ -37,6 +37,7 @@ from lurelog.sources.work import stage
 SPAN = 100
 SEED = 32
 PIECE = 1 << 18  # bytes hashed or sorted at a time
+PART = 1 << 23  # bytes of text that a task works on at a time
 CROWD = 4096  # different surroundings of a seed that one task sorts
 BASE = 0x9E3779B97F4A7C15
 _LAST = np.iinfo(np.int64).min
@@ -79,6 +80,17 @@ def _buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8), bounds
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``PART`` bytes of text, or one row."""
+    for batch in batches:
+        at = 0
+        while at < batch.num_rows:
+            _, bounds = _buffer(batch["text"])
+            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PART, side="right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def _stretches(data: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
     """``(row, start, runs, seed, check)`` of all stretches, piece by piece;
     ``start`` counts from the start of the text, ``check`` is the stretch's hash."""
@@ -128,8 +140,8 @@ def _table(schema: str, *columns) -> pa.RecordBatch:
 
 
 def _scan(batches: Iterator[pa.RecordBatch], piece: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = list(_stretches(*_buffer(batch["text"]), piece)) if batch.num_rows else []
+    for batch in _parts(batches):
+        found = list(_stretches(*_buffer(batch["text"]), piece))
         if found:
             row, start, runs, seed, check = map(np.concatenate, zip(*found))
             doc = batch["doc_id"].to_numpy()[row]
@@ -164,7 +176,7 @@ def _judge(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordB
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of stretches to compare; of crowded ones, a digest of each run."""
-    for batch in batches:
+    for batch in _parts(batches):
         out: list[tuple] = []
         earliest: dict[bytes, tuple[int, int]] = {}
         for doc, text, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "places"))):
@@ -318,7 +330,7 @@ def removed_runs(n: int, starts: np.ndarray, runs: np.ndarray) -> list[tuple[int
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         firsts = batch["firsts"]
         bounds = np.r_[0, np.cumsum(firsts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))].astype(np.int64)
         flat = firsts.flatten()
