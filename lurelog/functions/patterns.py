@@ -48,6 +48,21 @@ CLEAN_LOGIN_PATTERN = r"(?s)^\[[0-9 :-]+\] \[LOGIN ATTEMPT\] From ([0-9.:]+) \|
 CLEAN_PASSWORD_PATTERN = r"(?s)^\[[0-9 :-]+\] \[PASSWORD ATTEMPT\] From ([0-9.:]+) \| Password: (.+)"
 CLEAN_SHELL_PATTERN = r"(?s)^\[[0-9 :-]+\] \[SHELL COMMAND\] From ([0-9.:]+) \| Command: (.+)"
 
+# A record that may open a connection, wherever in a text it stands.
+OPENED_ENDPOINT = r"\[NEW CONNECTION\]: Port: [0-9]+ IP: ([0-9.:]+) "
+
+# The header lines of end records, by reason ("clent" is how the honeypot spells it).
+END_LINES = [
+    ("limit", r"\A\[[0-9 :-]+\] \[MESSAGE LIMIT\] client ([0-9.:]+) already sent [0-9]+ messages\.\n"),
+    ("closed", r"\A\[[0-9 :-]+\] \[CONNECTION CLOSED\] clent ([0-9.:]+) disconnected\n"),
+    ("timeout", r"\A\[[0-9 :-]+\] \[CONNECTION TIMEOUT\] client ([0-9.:]+) did not respond\.\n"),
+    ("error", r"\A\[[0-9 :-]+\] \[CONNECTION ERROR\] connection with client ([0-9.:]+) error\n"),
+]
+
+# A web address in a command: it ends at ASCII white space, a quote or a
+# character that ends a shell word.
+URL = r"(?i)https?://[^\t-\r '\"`;|&<>()]+"
+
 # A failed geolocation is logged in place of the location fields.
 GEO_FAILURE_PATTERN = (
     r"\[NEW CONNECTION\]: Port: ([0-9]+) IP: ([0-9.:]+) \| Unable to get ip location: ([^\n]*)"

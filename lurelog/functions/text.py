@@ -104,7 +104,9 @@ def geo_answer(body) -> Column:
     b = _col(body)
     keys = F.json_object_keys(b)
     parsed = F.from_json(b, GEO_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    ok = keys.isNotNull() & parsed["_corrupt"].isNull()
+    # In an array, text after the object makes the whole invalid.
+    alone = F.size(F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})) == 1
+    ok = keys.isNotNull() & parsed["_corrupt"].isNull() & F.coalesce(alone, F.lit(False))
     fields = []
     for k in P.GEO_KEYS:
         value = (

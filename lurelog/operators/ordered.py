@@ -132,12 +132,3 @@ def fill_forward(
         .withColumn(out_col, F.coalesce("_local", "_carry"))
         .drop("_bucket", "_val", "_local", "_carry")
     )
-
-
-def previous_value(
-    df: DataFrame, keys: Sequence[str], order_col: str, value: str, out_col: str, bucket: Column
-) -> DataFrame:
-    """Adds ``out_col``, the ``value`` of the previous row per key in the
-    order of ``order_col`` (null for the first row); ``value`` must not be
-    null."""
-    return fill_forward(df, keys, [order_col], bucket, F.col(value), out_col, include_current=False)

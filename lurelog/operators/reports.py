@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurelog.functions import patterns as P
 from lurelog.functions import text as T
 from lurelog.operators.ordered import DEFAULT_BUCKET_ROWS, fill_forward
 
@@ -54,26 +55,25 @@ def top_commands(tables) -> DataFrame:
     return _top_texts(tables["shellcommand"], tables, "command", "runs")
 
 
-def credential_pairs(tables, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Each password attempt with the login attempt of the same session that
-    has the greatest id below its own (an as-of join within the session)."""
-    logins = tables["loginattempt"].select("session_id", "id", F.lit(1).alias("kind"), "username", F.lit(None).cast("string").alias("password"))
-    passwords = tables["passwordattempt"].select("session_id", "id", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("username"), "password")
+def credential_pairs(attached: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Each password event with the last login event before it in its session,
+    from events in their total order ``ord`` with their ``session_id``."""
+    tried = attached.filter(F.col("session_id").isNotNull() & F.col("type").isin("LOGIN", "PASSWORD"))
     filled = fill_forward(
-        logins.unionByName(passwords),
+        tried.select("session_id", "ord", "type", "payload"),
         keys=["session_id"],
-        order_cols=["id", "kind"],
-        bucket=F.floor(F.col("id") / F.lit(bucket_rows)),
-        value=F.col("username"),
-        out_col="paired_username",
+        order_cols=["ord"],
+        bucket=F.floor(F.col("ord") / F.lit(bucket_rows)),
+        value=F.when(F.col("type") == "LOGIN", F.col("payload")),
+        out_col="username",
     )
-    return filled.filter((F.col("kind") == 0) & F.col("paired_username").isNotNull()).select(
-        "session_id", F.col("id").alias("password_id"), F.col("paired_username").alias("username"), "password"
+    return filled.filter((F.col("type") == "PASSWORD") & F.col("username").isNotNull()).select(
+        "session_id", "username", F.col("payload").alias("password")
     )
 
 
-def top_credentials(tables) -> DataFrame:
-    pairs = credential_pairs(tables).join(_session_owner(tables), "session_id")
+def top_credentials(tables, attached: DataFrame) -> DataFrame:
+    pairs = credential_pairs(attached).join(_session_owner(tables), "session_id")
     agg = pairs.groupBy("username", "password").agg(
         F.count(F.lit(1)).alias("attempts"), F.countDistinct("attacker_id").alias("attackers")
     )
@@ -242,3 +242,17 @@ def sensor_daily_activity(accepted: DataFrame) -> DataFrame:
         F.countDistinct("ip").alias("attackers"),
         F.countDistinct("port").alias("ports"),
     )
+
+
+def download_urls(tables) -> DataFrame:
+    """Web addresses in shell commands, each with the commands, sessions and
+    attackers that sent it. A command counts once, however often it repeats one."""
+    found = F.array_distinct(F.regexp_extract_all("command", F.lit(P.URL), F.lit(0)))
+    sent = tables["shellcommand"].select("session_id", "timestamp", F.explode(found).alias("url"))
+    return sent.join(_session_owner(tables), "session_id").groupBy("url").agg(
+        F.count(F.lit(1)).alias("commands"),
+        F.countDistinct("session_id").alias("sessions"),
+        F.countDistinct("attacker_id").alias("attackers"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )

@@ -40,8 +40,18 @@ TABLE_COLUMNS = {
 }
 
 # Internal table kept beside the five: which sensor and endpoint each session
-# was opened from, so that a later import can attach details to it.
-SESSION_KEY_COLUMNS = [("id", "bigint"), ("sensor", "string"), ("endpoint", "string"), ("file_port", "string")]
+# was opened from and where its record stands, so that a later import can
+# attach details to it.
+SESSION_KEY_COLUMNS = [
+    ("id", "bigint"),
+    ("sensor", "string"),
+    ("endpoint", "string"),
+    ("file_port", "string"),
+    ("ts", "timestamp_ntz"),
+    ("file_name", "string"),
+    ("line_no", "bigint"),
+    ("piece", "int"),
+]
 
 REJECT_COLUMNS = [
     ("sensor", "string"),
@@ -60,16 +70,17 @@ def ddl(columns) -> str:
 
 @dataclass
 class Stored:
-    """What earlier imports stored: attackers by address, the latest session
-    of each endpoint, and the largest id of each table."""
+    """What earlier imports stored: attackers by address, sessions by endpoint
+    and the largest id of each table."""
 
     attackers: DataFrame  # ip_address, id
-    session_keys: DataFrame  # id, sensor, endpoint, file_port
+    session_keys: DataFrame  # id, sensor, endpoint, file_port; ord if they stand among the new events
     max_ids: dict
 
 
 @dataclass
 class Imported:
+    records: DataFrame
     events: DataFrame
     attacker: DataFrame
     session: DataFrame
@@ -136,6 +147,10 @@ def build_sessions(
         "sensor",
         "endpoint",
         T.port_of_file("file_name").cast("string").alias("file_port"),
+        "ts",
+        "file_name",
+        "line_no",
+        "piece",
     )
 
 
@@ -152,7 +167,7 @@ def attach_sessions(
 
     This is a backward as-of join done as a forward fill over the union of
     sessions and details, ordered by ``ord``. ``seed_keys`` are sessions of
-    earlier imports; they come before every new event.
+    earlier imports; without an ``ord`` they come before every new event.
     """
     keys = ["sensor", "endpoint"] + (["file_port"] if by_file_port else [])
     details = events.filter(F.col("type").isin(*DETAIL_TABLES)).withColumn(
@@ -162,7 +177,9 @@ def attach_sessions(
     no_detail = F.lit(None).cast(details.select(F.struct(*detail_cols)).schema[0].dataType)
     side = [*keys, "ord", no_detail.alias("_detail"), F.col("id").alias("_sid")]
     parts = [sessions.select(*side)]
-    if seed_keys is not None:
+    if seed_keys is not None and "ord" in seed_keys.columns:
+        parts.append(seed_keys.select(*side))
+    elif seed_keys is not None:
         latest = seed_keys.groupBy(*keys).agg(F.max("id").alias("id")).withColumn("ord", F.lit(0).cast("long"))
         parts.append(latest.select(*side))
     parts.append(details.select(*keys, "ord", F.struct(*detail_cols).alias("_detail"), F.lit(None).cast("bigint").alias("_sid")))
@@ -237,6 +254,7 @@ def build_tables(
     )
     details = build_details(attached, max_ids, bucket_rows)
     return Imported(
+        records=classified,
         events=events,
         attacker=new_attackers,
         session=sessions.select(*[c for c, _ in TABLE_COLUMNS["session"]]),

@@ -15,6 +15,7 @@ from lurelog.functions import patterns as P
 from lurelog.functions import text as T
 from lurelog.operators import approx, geo, profiles, traffic
 from lurelog.sources import tables as S
+from lurelog.sources.port_logs import render_records, write_port_logs
 from lurelog.sources.work import new_path, read_if_present, stage
 
 _SHARED: dict = {}
@@ -341,11 +342,14 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.duration_quantiles(_durations(spark, data_dir), ["honeypot_port"], "duration_s")
 
 
+def port_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded traffic as the records of port logs."""
+    limits = traffic.connection_limits(distinct_connections(spark, data_dir), S.sensor_configs(spark, data_dir))
+    return stage(render_records(capture_event_rows(spark, data_dir), distinct_connections(spark, data_dir), limits), "port-log-records")
+
+
 def render_port_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes recorded traffic as per-port text logs; returns the records."""
-    from lurelog.sources.port_logs import render_records, write_port_logs
-
-    limits = traffic.connection_limits(distinct_connections(spark, data_dir), S.sensor_configs(spark, data_dir))
-    records = stage(render_records(capture_event_rows(spark, data_dir), distinct_connections(spark, data_dir), limits), "port-log-records")
+    records = port_log_records(spark, data_dir)
     write_port_logs(records, out_dir or new_path(spark, "port-logs"))
     return records.select("sensor", "file_name", "conn_id", "type", "seq", "record")

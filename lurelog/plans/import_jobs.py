@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurelog.functions import patterns as P
 from lurelog.functions import text as T
-from lurelog.operators import logs
+from lurelog.operators import endings, logs
 from lurelog.operators.integrity import check_integrity as integrity_counts
 from lurelog.operators.tables import (
     REJECT_COLUMNS,
@@ -92,14 +93,13 @@ def run_import(
     if summary["events"] == 0:
         return None
     tables = table_frames(imp)
-    tables["rejects"] = imp.rejects.select(*[c for c, _ in REJECT_COLUMNS])
+    rejects = imp.rejects.select(*[c for c, _ in REJECT_COLUMNS])
+    if last:  # a run with an upper bound may have read records beyond its checkpoint
+        known = store.read("rejects", ddl(REJECT_COLUMNS)).filter(F.col("ts") > F.lit(since).cast("timestamp_ntz"))
+        rejects = rejects.join(known.select(*logs.POSITION), logs.POSITION, "left_anti")
+    tables["rejects"] = rejects.select(*[c for c, _ in REJECT_COLUMNS])
     tables["session_keys"] = imp.session_keys
-    max_ids = dict(last["max_ids"]) if last else {}
-    news = {name: tables[name].agg(F.max("id")).collect()[0][0] for name in P.TABLE_NAMES}
-    for name, value in news.items():
-        if value is not None:
-            max_ids[name] = int(value)
-    return store.commit(tables, summary["checkpoint"], summary["events"], max_ids)
+    return store.commit(tables, summary["checkpoint"], summary["events"])
 
 
 def stored_tables(store: TableStore) -> dict[str, DataFrame]:
@@ -295,5 +295,26 @@ def geo_lookup_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def import_throughput(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Lines, records and events per second of one full import into an empty
+    store, from the first read to the commit."""
+    lines, store = S.log_lines(spark, data_dir), _store(spark, store_dir)
+    started = perf_counter()
+    imp = import_logs(lines)
+    run_import(store, lines, full_import=lambda: imp)
+    seconds = perf_counter() - started
+    counts = {"lines": logs.scan_lines(lines).count(), "records": imp.records.count(), "events": imp.events.count()}
+    row = [*counts.values(), seconds, *(n / seconds for n in counts.values())]
+    return spark.createDataFrame(
+        [row], "lines BIGINT, records BIGINT, events BIGINT, seconds DOUBLE, lines_per_s DOUBLE, records_per_s DOUBLE, events_per_s DOUBLE"
+    )
+
+
+def session_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How and when each imported session ended, by the end records of its log."""
+    imp = imported(spark, data_dir)
+    return endings.session_ends(imp.records, imp.session_keys)
+
+
 def accepted_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_connections(imported(spark, data_dir).events)

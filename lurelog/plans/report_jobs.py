@@ -26,7 +26,7 @@ def top_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 username and password pairs tried most often."""
-    return reports.top_credentials(_tables(spark, data_dir))
+    return reports.top_credentials(_tables(spark, data_dir), imported(spark, data_dir).attached)
 
 
 def top_commands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def approx_distinct_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     ports = t["session"].select(F.col("id").alias("session_id"), "honeypot_port")
     tried = t["passwordattempt"].join(ports, "session_id")
-    return approx.distinct_estimate(tried, ["honeypot_port"], "password", "passwords_est")
+    return approx.distinct_estimate(tried, ["honeypot_port"], "password", "passwords_est", exact_below=approx.EXACT_BELOW)
 
 
 def approx_top_commands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +110,8 @@ def approx_top_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 def attacker_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attackers grouped by shared download commands."""
     return campaigns.attacker_campaigns(_tables(spark, data_dir))
+
+
+def download_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web addresses in attackers' commands, as a threat feed."""
+    return reports.download_urls(_tables(spark, data_dir))

@@ -1,8 +1,7 @@
 """CSV export of the five tables for a reporting tool.
 
-Each table becomes ``<table>.csv``: a folder of part files written by the
-executors. Joined in name order (``cat <table>.csv/part-*`` or ``hadoop fs
--getmerge``) the parts are one CSV file: the header line, then every row by id.
+Each table becomes one file ``<table>.csv``: the header line, then every row by
+id. The executors write it in parts, which the file system joins.
 Values read back unchanged: surrounding spaces, commas,
 quotes and newlines are kept, such fields are quoted with ``"`` and inner
 quotes doubled, null is an empty field and times read
@@ -11,9 +10,14 @@ quotes doubled, null is an empty field and times read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lurelog.sources.files import join_parts
+from lurelog.sources.work import new_path
+
 CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
@@ -33,11 +37,16 @@ def csv_path(out_dir: str, table: str) -> str:
     return f"{out_dir.rstrip('/')}/{table}.csv"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Writes ``df``, whose ``id`` is at least 0 and never null."""
-    header = df.sparkSession.createDataFrame([(-1, ",".join(df.columns))], "id BIGINT, line STRING")
+def write_csv(df: DataFrame, path: str) -> int:
+    """Writes ``df``, whose ``id`` is at least 0 and never null, as the file
+    ``path``; returns its number of rows."""
+    spark, seen, parts = df.sparkSession, Observation(), new_path(df.sparkSession, "csv-parts")
+    header = spark.createDataFrame([(-1, ",".join(df.columns))], "id BIGINT, line STRING")
     lines = df.select(F.col("id").cast("long").alias("id"), F.to_csv(F.struct(*df.columns), CSV_OPTIONS).alias("line"))
-    header.unionByName(lines).orderBy("id").select("line").write.mode("overwrite").text(path)
+    ordered = header.unionByName(lines).orderBy("id").observe(seen, F.count(F.lit(1)).alias("lines"))
+    ordered.select("line").write.text(parts)
+    join_parts(spark, parts, path)
+    return seen.get["lines"] - 1
 
 
 def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
@@ -46,13 +55,9 @@ def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Writes one CSV per table, replacing earlier exports. Returns one row
-    per file: ``file_name``, ``header`` and ``row_count`` (data rows, counted
-    by reading the file back)."""
-    rows = []
-    for name, df in tables.items():
-        path = csv_path(out_dir, name)
-        write_csv(df, path)
-        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
-        rows.append((f"{name}.csv", ",".join(df.columns), read_csv(spark, path, ddl).count()))
+    """Writes one CSV file per table, replacing earlier exports. Returns one row
+    per file: ``file_name``, ``header`` and ``row_count`` (data rows)."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        counts = list(pool.map(lambda item: write_csv(item[1], csv_path(out_dir, item[0])), tables.items()))
+    rows = [(f"{name}.csv", ",".join(df.columns), count) for (name, df), count in zip(tables.items(), counts)]
     return spark.createDataFrame(rows, "file_name STRING, header STRING, row_count BIGINT")

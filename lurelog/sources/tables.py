@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 
 SCHEMAS = {
     "log_lines": [("sensor", "string"), ("file_name", "string"), ("line_no", "bigint"), ("line", "string")],
+    "log_growth": [
+        ("sensor", "string"),
+        ("file_name", "string"),
+        ("collected_at", "timestamp_ntz"),
+        ("line_count", "bigint"),
+        ("byte_count", "bigint"),
+    ],
     "connections": [
         ("conn_id", "bigint"),
         ("sensor", "string"),
@@ -67,6 +74,10 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_lines")
 
 
+def log_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "log_growth")
+
+
 def connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "connections")
 

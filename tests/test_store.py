@@ -18,15 +18,14 @@ def test_csv_round_trip_keeps_values(spark, data_root, scratch):
         assert counts[f"{name}.csv"] == df.count()
 
 
-def test_joined_parts_are_one_csv_file(spark, scratch):
+def test_each_table_is_one_csv_file(spark, scratch):
     texts = [" a ", 'say "hi"', "x,y", "two\nlines", None, "é", "back\\slash", "#1"] * 5
     rows = [(i, text) for i, text in enumerate(texts, 1)]
     tables = {"some": spark.createDataFrame(rows, "id long, text string").repartition(3), "none": spark.createDataFrame([], "id long, text string")}
     counts = {r["file_name"]: r["row_count"] for r in export_tables(spark, tables, scratch).collect()}
     assert counts == {"some.csv": len(rows), "none.csv": 0}
     for name, expected in (("some", rows), ("none", [])):
-        parts = sorted(Path(csv_path(scratch, name)).glob("part-*"))
-        joined = "".join(part.read_bytes().decode() for part in parts)
+        joined = Path(csv_path(scratch, name)).read_bytes().decode()
         found = list(csv.reader(joined.splitlines(keepends=True)))
         assert found == [["id", "text"]] + [[str(i), text or ""] for i, text in expected]
 
