@@ -146,7 +146,7 @@ def _scan(batches: Iterator[pa.RecordBatch], piece: int) -> Iterator[pa.RecordBa
             row, start, runs, seed, check = map(np.concatenate, zip(*found))
             doc = batch["doc_id"].to_numpy()[row]
             order, new = _firsts(seed, check, doc, start)
-            keep = order[new]
+            keep = np.sort(order[new])  # neighbours compress well
             yield _table(SCANNED, *(c[keep] for c in (seed, check, doc, start, runs)))
 
 
@@ -367,7 +367,8 @@ def remove_repeats(documents: DataFrame, crowd: int = CROWD, piece: int = PIECE)
     scanned = texts.select("doc_id", "text").mapInArrow(lambda rows: _scan(rows, piece), SCANNED)
     judged = stage(scanned.repartition("seed").mapInArrow(lambda rows: _judge(rows, crowd), STRETCHES), "stretches")
     open_ = judged.filter(F.col("fate") != FIRST).groupBy("doc_id").agg(F.collect_list(F.struct("start", "runs", "seed", "fate")).alias("places"))
-    snippets = texts.select("doc_id", "text").join(open_, "doc_id").mapInArrow(_cut, SNIPPETS)
+    # With all columns of the last join, both share one shuffle of the texts.
+    snippets = texts.join(open_, "doc_id").mapInArrow(_cut, SNIPPETS)
     settled = snippets.repartition("seed").mapInArrow(lambda rows: _settle(rows, piece), FIRSTS)
     firsts = judged.filter(F.col("fate") == FIRST).select("doc_id", "start", "runs").unionByName(settled)
     firsts = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "runs")).alias("firsts"))
