@@ -173,3 +173,17 @@ def test_credentials_and_urls(spark, data_root):
     assert urls and found == {
         url: (len(s), len({x for x, _ in s}), len({owner[x] for x, _ in s}), min(t for _, t in s), max(t for _, t in s)) for url, s in urls.items()
     }
+
+
+def test_rejects_after_the_last_event_are_stored_once(spark, scratch):
+    # Made-up lines: a login that fits no pattern stands between the last event of the first run and its bound.
+    texts = [
+        "[2026-03-02 10:00:00] [NEW CONNECTION]: Port: 23 IP: 203.0.113.5:4000 | Name: A | Domain: b | Country: C | Continent: D",
+        "[2026-03-02 11:00:00] [LOGIN ATTEMPT] without an endpoint",
+        "[2026-03-03 10:00:00] [LOGIN ATTEMPT] From 203.0.113.5:4000 | User: root",
+    ]
+    lines = spark.createDataFrame([("s", "honeypot_port_23.log", i, t) for i, t in enumerate(texts, 1)], S.ddl("log_lines"))
+    store = TableStore(spark, f"{scratch}/store")
+    import_jobs.run_import(store, lines, until="2026-03-02 12:00:00")
+    import_jobs.run_import(store, lines)
+    assert [r.line_no for r in store.read("rejects", import_jobs.ddl(import_jobs.REJECT_COLUMNS)).collect()] == [2]
