@@ -13,6 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+REFERENCES = {
+    "session": ("attacker_id", "attacker"),
+    "loginattempt": ("session_id", "session"),
+    "passwordattempt": ("session_id", "session"),
+    "shellcommand": ("session_id", "session"),
+}
+
 
 def _shared_or_null(df: DataFrame, col: str, rule: str) -> DataFrame:
     per_value = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
@@ -48,3 +55,29 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     for t in ["session", "loginattempt", "passwordattempt", "shellcommand"]:
         parts.append(_null_count(tables[t], "timestamp", f"time_{t}"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def _keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """The values that must be unique: each table's ids and the addresses."""
+    keys = [tables[name].select(F.lit(name).alias("owner"), F.col("id").cast("string").alias("key")) for name in ["attacker", *REFERENCES]]
+    keys.append(tables["attacker"].select(F.lit("ip_address"), "ip_address"))
+    return reduce(DataFrame.union, keys).select("owner", "key", F.lit(1).alias("owners"), F.lit(0).alias("uses"))
+
+
+def added_violations(stored: dict[str, DataFrame], offered: dict[str, DataFrame]) -> DataFrame:
+    """One row with the ``violations`` that ``check_integrity`` would count, over
+    all its rules, if the ``offered`` rows joined the ``stored`` ones, which
+    break no rule themselves.
+
+    Only stored keys that the offered rows share or refer to are compared, so a
+    small batch costs one scan of the stored ids and no shuffle of them.
+    """
+    uses = [offered[name].select(F.lit(owner).alias("owner"), F.col(column).cast("string").alias("key")) for name, (column, owner) in REFERENCES.items()]
+    # A missing time counts like a reference to nothing.
+    uses += [offered[name].filter("timestamp is null").select(F.lit("time"), F.lit(None).cast("string")) for name in REFERENCES]
+    new = _keys(offered).union(reduce(DataFrame.union, uses).select("owner", "key", F.lit(0), F.lit(1)))
+    known = _keys(stored).join(new.select("owner", "key").distinct(), ["owner", "key"], "left_semi")
+    groups = new.unionByName(known).groupBy("owner", "key").agg(F.sum("owners").alias("owners"), F.sum("uses").alias("uses"))
+    shared = F.when(F.col("key").isNull() | (F.col("owners") > 1), F.col("owners")).otherwise(0)
+    dangling = F.when(F.col("key").isNull() | (F.col("owners") == 0), F.col("uses")).otherwise(0)
+    return groups.agg(F.coalesce(F.sum(shared + dangling), F.lit(0)).cast("bigint").alias("violations"))
