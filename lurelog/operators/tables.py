@@ -53,6 +53,16 @@ SESSION_KEY_COLUMNS = [
     ("piece", "int"),
 ]
 
+# The latest session of each endpoint, by which a later import attaches details.
+LATEST_COLUMNS = [
+    ("sensor", "string"),
+    ("endpoint", "string"),
+    ("file_port", "string"),
+    ("id", "bigint"),
+    ("ts", "timestamp_ntz"),
+    ("sessions", "bigint"),
+]
+
 REJECT_COLUMNS = [
     ("sensor", "string"),
     ("file_name", "string"),
@@ -74,7 +84,7 @@ class Stored:
     and the largest id of each table."""
 
     attackers: DataFrame  # ip_address, id
-    session_keys: DataFrame  # id, sensor, endpoint, file_port; ord if they stand among the new events
+    session_keys: DataFrame  # id, sensor, endpoint, file_port, at least each endpoint's latest; ord if they stand among the new events
     max_ids: dict
 
 
@@ -154,6 +164,17 @@ def build_sessions(
     )
 
 
+def latest_sessions(session_keys: DataFrame, earlier: DataFrame | None = None, keys: tuple = ("sensor", "endpoint", "file_port")) -> DataFrame:
+    """The session with the greatest id for each of ``keys``, and how many there
+    were. ``earlier`` is the result for the sessions before ``session_keys``."""
+    columns = [*keys, "id", "ts", "sessions"]
+    rows = session_keys if "sessions" in session_keys.columns else session_keys.withColumn("sessions", F.lit(1).cast("bigint"))
+    rows = rows.select(*columns)
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select(*columns))
+    return rows.groupBy(*keys).agg(F.max(F.struct("id", "ts")).alias("last"), F.sum("sessions").alias("sessions")).select(*keys, "last.*", "sessions")
+
+
 def attach_sessions(
     events: DataFrame,
     sessions: DataFrame,

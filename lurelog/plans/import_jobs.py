@@ -19,6 +19,7 @@ from lurelog.functions import text as T
 from lurelog.operators import endings, logs
 from lurelog.operators.integrity import check_integrity as integrity_counts
 from lurelog.operators.tables import (
+    LATEST_COLUMNS,
     REJECT_COLUMNS,
     SESSION_KEY_COLUMNS,
     TABLE_COLUMNS,
@@ -27,7 +28,8 @@ from lurelog.operators.tables import (
     accepted_connections,
     ddl,
 )
-from lurelog.plans.importer import event_summary, import_logs
+from lurelog.operators.tables import latest_sessions as latest_by_endpoint
+from lurelog.plans.importer import event_summary, import_logs, import_records
 from lurelog.sources import tables as S
 from lurelog.sources.export import export_tables
 from lurelog.sources.store import TableStore
@@ -59,27 +61,38 @@ def table_frames(imp: Imported) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------- store runs
 
 
+def stored_latest(store: TableStore) -> DataFrame:
+    """Each endpoint's latest stored session, as the last commit left it. Where
+    that commit didn't keep this table, it is made from all stored sessions."""
+    last = store.latest()
+    if last and "latest_sessions" in last["row_counts"]:
+        return store.read_last("latest_sessions", ddl(LATEST_COLUMNS))
+    return latest_by_endpoint(store.read("session_keys", ddl(SESSION_KEY_COLUMNS)))
+
+
 def stored_state(store: TableStore, last: dict) -> Stored:
     return Stored(
         attackers=store.read("attacker", ddl(TABLE_COLUMNS["attacker"])),
-        session_keys=store.read("session_keys", ddl(SESSION_KEY_COLUMNS)),
+        session_keys=stored_latest(store),
         max_ids=last["max_ids"],
     )
 
 
 def run_import(
     store: TableStore,
-    log_lines: DataFrame,
+    log_lines: DataFrame | None,
     until=None,
     clean: bool = False,
     carry_sessions: bool = True,
     full_import: Callable[[], Imported] | None = None,
+    records: DataFrame | None = None,
 ) -> dict | None:
     """One import run into ``store``: reads the stored checkpoint, imports the
     newer records and commits the five tables, the rejects and the
     checkpoint as one batch. Returns the manifest, or None when no event is
     new (then nothing is written). ``full_import`` gives an import of
-    all records; it is called only when the store is still empty."""
+    all records; it is called only when the store is still empty. ``records``
+    are assembled records to import instead of ``log_lines``."""
     last = store.latest()
     since = last["checkpoint"] if last else None
     stored = stored_state(store, last) if last else None
@@ -87,6 +100,8 @@ def run_import(
         stored.session_keys = stored.session_keys.limit(0)
     if last is None and until is None and full_import is not None:
         imp = full_import()
+    elif records is not None:
+        imp = import_records(records, since=since, until=until, clean=clean, stored=stored)
     else:
         imp = import_logs(log_lines, since=since, until=until, clean=clean, stored=stored)
     summary = event_summary(imp.events).collect()[0]
@@ -99,6 +114,7 @@ def run_import(
         rejects = rejects.join(known.select(*logs.POSITION), logs.POSITION, "left_anti")
     tables["rejects"] = rejects.select(*[c for c, _ in REJECT_COLUMNS])
     tables["session_keys"] = imp.session_keys
+    tables["latest_sessions"] = latest_by_endpoint(imp.session_keys, stored_latest(store)).select(*[c for c, _ in LATEST_COLUMNS])
     return store.commit(tables, summary["checkpoint"], summary["events"])
 
 
@@ -246,6 +262,23 @@ def import_incremental(
     return table_summary(spark, stored_tables(store))
 
 
+def latest_sessions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each endpoint's latest session after importing the logs date by date.
+
+    Every commit keeps this table, and each run attaches its details by it,
+    without reading the stored sessions. Records are assembled once and dealt
+    out by date; a run reads those from the checkpoint's date on."""
+    store, path = _store(spark, store_dir), new_path(spark, "records")
+    records = logs.records_of(S.log_lines(spark, data_dir)).withColumn("day", F.col("ts").cast("date").cast("string"))
+    records.write.partitionBy("day").parquet(path)
+    dealt = spark.read.schema(records.schema).parquet(path)
+    for day in [r["day"] for r in dealt.select("day").distinct().orderBy("day").collect()]:
+        since = ((store.latest() or {}).get("checkpoint") or "")[:10]
+        run_import(store, None, until=f"{day} 23:59:59.999999", records=dealt.filter(F.col("day").between(since, day)).drop("day"))
+    latest = latest_by_endpoint(stored_latest(store), keys=("sensor", "endpoint"))
+    return latest.select("sensor", "endpoint", F.col("id").alias("session_id"), F.col("ts").alias("timestamp"), "sessions")
+
+
 def append_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Commits one import's rows to the store as one batch; returns per table
     the committed batch and its rows."""

@@ -31,7 +31,14 @@ def import_logs(
     stored: Stored | None = None,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> Imported:
-    records = logs.filter_since(logs.records_of(log_lines, clean, bucket_rows), since, until)
+    return import_records(logs.records_of(log_lines, clean, bucket_rows), since, until, clean, stored, bucket_rows)
+
+
+def import_records(
+    records: DataFrame, since=None, until=None, clean: bool = False, stored: Stored | None = None, bucket_rows: int = DEFAULT_BUCKET_ROWS
+) -> Imported:
+    """As ``import_logs``, from records that are assembled already."""
+    records = logs.filter_since(records, since, until)
     classified = stage(logs.classify_records(records, clean), "records")
     events = logs.number_events(classified)
     return build_tables(events, classified, stored, by_file_port=clean, bucket_rows=bucket_rows)
