@@ -46,28 +46,28 @@ def scan_lines(log_lines: DataFrame) -> DataFrame:
     ).withColumn("piece", F.col("piece").cast("int"))
 
 
-def assemble_records(
-    lines: DataFrame, clean: bool = False, bucket_rows: int = DEFAULT_BUCKET_ROWS
-) -> DataFrame:
-    """One row per record: the header's position and time, and ``text``, its
-    lines each followed by ``\\n``. Lines before a file's first header belong
-    to no record.
+def tie_lines(lines: DataFrame, clean: bool = False, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Adds ``_header`` to each line: position and time of the latest header at
+    or before it in its file, null before the first.
 
-    Each line is tied to the latest header at or before it in its file. Files
-    can be very large, so the tie is found per block of ``bucket_rows`` line
-    numbers and carried across blocks (see ``fill_forward``).
+    Files can be very large, so the header is found per block of ``bucket_rows``
+    line numbers and carried across blocks (see ``fill_forward``).
     """
     ts = T.header_time("text", at_start=clean)
     header = F.when(ts.isNotNull(), F.struct(F.col("line_no").alias("h_line"), F.col("piece").alias("h_piece"), ts.alias("h_ts")))
-    tied = fill_forward(
+    return fill_forward(
         lines,
         keys=["sensor", "file_name"],
         order_cols=["line_no", "piece"],
         bucket=F.floor(F.col("line_no") / F.lit(bucket_rows)),
         value=header,
         out_col="_header",
-    ).filter(F.col("_header").isNotNull())
-    grouped = tied.groupBy("sensor", "file_name", "_header").agg(
+    )
+
+
+def join_lines(tied: DataFrame) -> DataFrame:
+    """The records of lines that ``tie_lines`` has tied to their headers."""
+    grouped = tied.filter(F.col("_header").isNotNull()).groupBy("sensor", "file_name", "_header").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "piece", "text"))).alias("_lines")
     )
     return grouped.select(
@@ -80,6 +80,15 @@ def assemble_records(
     )
 
 
+def assemble_records(
+    lines: DataFrame, clean: bool = False, bucket_rows: int = DEFAULT_BUCKET_ROWS
+) -> DataFrame:
+    """One row per record: the header's position and time, and ``text``, its
+    lines each followed by ``\\n``. Lines before a file's first header belong
+    to no record."""
+    return join_lines(tie_lines(lines, clean, bucket_rows))
+
+
 def filter_since(records: DataFrame, since=None, until=None) -> DataFrame:
     """Keeps records strictly newer than ``since`` and not newer than ``until``."""
     out = records
