@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -28,6 +31,10 @@ MIN_TEMPLATE_SHARE = 0.2
 #: So many different pages are enough for a block on a host of any size.
 SURE_TEMPLATE_PAGES = 20
 
+#: Hashes of word sequences are numbers to this base, modulo this prime.
+HASH_BASE = 0x1D8F3A6B5C2E4F71
+HASH_PRIME = (1 << 61) - 1
+
 FURNITURE_TAGS = {"nav", "header", "footer", "aside", "menu", "dialog", "button", "select", "iframe", "object"}
 FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "alert", "dialog"}
 #: Words that sites use in class and id attributes.
@@ -74,24 +81,39 @@ class Page:
     def text(self, without: set[int] = frozenset()) -> str:
         pieces = self.pieces
         if without:
-            pieces = list(pieces)
-            for name, start, end in self.subtrees:
-                if self.key(name, start, end) in without:
-                    pieces[start:end] = [" "] * (end - start)
+            steps = [0] * (len(pieces) + 1)  # where deleted subtrees begin and end
+            for _, start, end, key, _ in self._hashed():
+                if key in without:
+                    steps[start] += 1
+                    steps[end] -= 1
+            pieces = [" " if depth else piece for piece, depth in zip(pieces, accumulate(steps))]
         return " ".join("".join(pieces).split())
 
-    def key(self, name: str, start: int, end: int) -> int:
-        return _hash(name + " " + " ".join("".join(self.pieces[start:end]).split()))
-
     def keys(self) -> dict[int, tuple[int, bool]]:
         """Hash of each subtree with text, with that of the page's text around it
         and whether it is a block, not a piece of prose."""
-        found = {}
+        return {key: (around, name not in PROSE_TAGS) for name, _, _, key, around in self._hashed()}
+
+    def _hashed(self) -> Iterator[tuple[str, int, int, int, int]]:
+        """Each subtree with text: name, first and last piece, hash of its name
+        and words, hash of the words around it.
+
+        Words are hashed once, as digits of one long number for each beginning
+        of the page. Those of any stretch follow from two of these numbers, so
+        a subtree costs the same whatever its size and that of the page.
+        """
+        if not self.subtrees:
+            return
+        words = [(m.start(), _hash(m[0])) for m in re.finditer(r"\S+", "".join(self.pieces))]
+        heads = list(accumulate((digit for _, digit in words), lambda head, digit: (head * HASH_BASE + digit) % HASH_PRIME, initial=0))
+        offsets, starts = list(accumulate(map(len, self.pieces), initial=0)), [at for at, _ in words]
         for name, start, end in self.subtrees:
-            if "".join(self.pieces[start:end]).strip():
-                around = "".join(self.pieces[:start]) + " " + "".join(self.pieces[end:])
-                found[self.key(name, start, end)] = _hash(" ".join(around.split())), name not in PROSE_TAGS
-        return found
+            first, last = bisect_left(starts, offsets[start]), bisect_left(starts, offsets[end])
+            if first < last:
+                inside = (heads[last] - heads[first] * pow(HASH_BASE, last - first, HASH_PRIME)) % HASH_PRIME
+                shift = pow(HASH_BASE, len(words) - last, HASH_PRIME)
+                around = (heads[-1] - heads[last] * shift + heads[first] * shift) % HASH_PRIME
+                yield name, start, end, _hash(f"{name} {inside}"), around
 
 
 def _hash(text: str) -> int:
@@ -135,6 +157,7 @@ class _Reader:
         self.inside = {"article": 0, "main": 0, "body": 1}
         self.hidden = 0
         self.open: list[tuple[str, bool, dict[str, int], int]] = []  # tag, furniture, first piece by scope, number of a named one
+        self.open_tags: Counter[str] = Counter()
 
     def add(self, text: str) -> None:
         if not self.hidden:
@@ -150,11 +173,14 @@ class _Reader:
             self.named = number = self.named + 1
             furniture = furniture or self.wrappers is not None and number not in self.wrappers
         self.open.append((tag, furniture, {s: len(page.pieces) for s, page in self.scopes.items() if self.inside[s]}, number))
+        self.open_tags[tag] += 1
         self.hidden += furniture
         if tag in self.inside and tag != "body":
             self.inside[tag] += 1
 
     def end(self, tag: str) -> None:
+        if not self.open_tags[tag]:
+            return
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
                 self.close(depth)
@@ -163,6 +189,7 @@ class _Reader:
     def close(self, depth: int) -> None:
         while len(self.open) > depth:
             tag, furniture, starts, number = self.open.pop()
+            self.open_tags[tag] -= 1
             if self.wrappers is None and not self.hidden:
                 kinds = ["named"] * (number > 0) + [tag] * (tag in ("article", "main"))
                 self.boxes += [(kind, number, starts["body"], len(self.scopes["body"].pieces)) for kind in kinds]
