@@ -5,6 +5,7 @@ from pathlib import Path
 from lurelog.operators.integrity import check_integrity
 from lurelog.plans.import_jobs import imported, table_frames
 from lurelog.sources.export import csv_path, export_tables, read_csv
+from lurelog.sources.files import join_parts
 
 
 def test_csv_round_trip_keeps_values(spark, data_root, scratch):
@@ -40,3 +41,11 @@ def test_integrity_finds_planted_faults(spark, data_root):
     found = {r["rule"]: r["violations"] for r in check_integrity(faulty).collect()}
     assert found["pk_loginattempt"] == 2
     assert found["fk_session_attacker"] == tables["session"].count()
+
+
+def test_parts_are_joined_in_order(spark, scratch):
+    lines = spark.range(0, 9000, 1, numPartitions=9).selectExpr("concat('line ', id) AS value")
+    lines.write.text(f"{scratch}/parts")
+    assert len(list(Path(scratch, "parts").glob("part-*"))) == 9
+    join_parts(spark, f"{scratch}/parts", f"{scratch}/joined.txt")
+    assert Path(scratch, "joined.txt").read_text().splitlines() == [f"line {i}" for i in range(9000)]
