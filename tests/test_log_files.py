@@ -9,6 +9,7 @@ import pytest
 
 from lurelog.plans import capture_jobs, import_jobs, log_file_jobs
 from lurelog.sources import tables as S
+from lurelog.sources.files import write_text_files
 from lurelog.sources.log_files import read_log_files
 
 
@@ -39,6 +40,19 @@ def test_lines_keep_their_numbers_over_splits(spark, scratch, small_splits):
     assert found == expected
 
 
+@pytest.fixture()
+def many_writers(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_one_file_has_many_writers(spark, scratch, many_writers):
+    lines = spark.range(5000).selectExpr("'s1' AS sensor", "'honeypot_port_23.log' AS file_name", "id AS line_no", "concat('line ', id) AS line")
+    write_text_files(lines, scratch, by=["sensor", "file_name"], order=["line_no"], text="line")
+    assert Path(scratch, "s1", "honeypot_port_23.log").read_text().splitlines() == [f"line {i}" for i in range(5000)]
+
+
 def test_no_logs_give_no_lines(spark, scratch):
     Path(scratch, "other.txt").write_text("x\n")
     assert read_log_files(spark, scratch).count() == 0
