@@ -1,8 +1,9 @@
 """Long texts and payloads are shuffled as seldom as the jobs allow."""
 
 import os
+from datetime import datetime
 
-from lurelog.operators import logs
+from lurelog.operators import logs, traffic
 
 ROWS, SIZE = 4000, 250
 
@@ -25,3 +26,12 @@ def test_records_take_two_shuffles_of_the_text(spark):
     rows = [("s1", "honeypot_port_23.log", i, f"[2026-03-01 00:00:00] [SHELL COMMAND] {os.urandom(SIZE).hex()}") for i in range(1, ROWS + 1)]
     lines = spark.createDataFrame(rows, "sensor string, file_name string, line_no long, line string")
     assert ROWS * SIZE < _moved(spark, logs.records_of(lines)) < 2.5 * ROWS * 2 * SIZE
+
+
+def test_message_flow_takes_one_shuffle_of_the_payload(spark):
+    at = datetime(2026, 3, 1)
+    rows = [(i // 10, i % 10, at, bytearray(os.urandom(2 * SIZE))) for i in range(ROWS)]
+    messages = spark.createDataFrame(rows, "conn_id long, seq int, ts timestamp_ntz, payload binary")
+    connections = spark.createDataFrame([(i, "s1", at) for i in range(ROWS // 10)], "conn_id long, sensor string, opened_at timestamp_ntz")
+    configs = spark.createDataFrame([("s1", 20)], "sensor string, max_messages int")
+    assert ROWS * SIZE < _moved(spark, traffic.message_flow(messages, connections, configs)) < 1.5 * ROWS * 2 * SIZE
