@@ -1,8 +1,10 @@
 """Tables with the texts of logs take fewer bytes than with the session's usual codec."""
 
 import os
+from datetime import datetime
 from urllib.parse import urlparse
 
+from lurelog.plans import capture_jobs
 from lurelog.plans.importer import import_logs
 
 
@@ -22,3 +24,16 @@ def _lines(spark):
 
 def test_records_of_an_import(spark, scratch):
     assert _is_dense(spark, import_logs(_lines(spark)).records.drop("payload"), scratch)
+
+
+def test_messages_of_recorded_traffic(spark, scratch):
+    at = datetime(2026, 3, 1)
+    # Made-up payloads of random hexadecimal digits.
+    rows = [(i // 10, i % 10, at, bytearray(os.urandom(200).hex().encode())) for i in range(3000)]
+    spark.createDataFrame(rows, "conn_id long, seq int, ts timestamp_ntz, payload binary").write.parquet(f"{scratch}/messages.parquet")
+    conns = [(i, "s1", "192.0.2.1", 4000, 23, at, at, "eof") for i in range(300)]
+    columns = "conn_id long, sensor string, ip string, client_port int, honeypot_port int, opened_at timestamp_ntz, ended_at timestamp_ntz, end_signal string"
+    spark.createDataFrame(conns, columns).write.parquet(f"{scratch}/connections.parquet")
+    configs = spark.createDataFrame([("s1", "23", 20, at)], "sensor string, ports_spec string, max_messages int, deployed_at timestamp_ntz")
+    configs.write.parquet(f"{scratch}/sensor_configs.parquet")
+    assert _is_dense(spark, capture_jobs.flow(spark, scratch), scratch)
