@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 from lurelog.plans import capture_jobs
 from lurelog.plans.importer import import_logs
+from lurelog.sources.store import TableStore
 
 
 def _is_dense(spark, table, scratch) -> bool:
@@ -37,3 +38,9 @@ def test_messages_of_recorded_traffic(spark, scratch):
     configs = spark.createDataFrame([("s1", "23", 20, at)], "sensor string, ports_spec string, max_messages int, deployed_at timestamp_ntz")
     configs.write.parquet(f"{scratch}/sensor_configs.parquet")
     assert _is_dense(spark, capture_jobs.flow(spark, scratch), scratch)
+
+
+def test_rows_of_a_store(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    store.commit({"lines": _lines(spark)}, None, 0)
+    assert _is_dense(spark, store.read("lines", "sensor STRING, file_name STRING, line_no BIGINT, line STRING"), scratch)
