@@ -29,7 +29,7 @@ from lurelog.operators import logs
 from lurelog.operators.ordered import DEFAULT_BUCKET_ROWS, fill_forward
 from lurelog.operators.tables import REJECT_COLUMNS, SESSION_KEY_COLUMNS, TABLE_COLUMNS, Stored, build_tables, ddl
 from lurelog.sources.store import TableStore
-from lurelog.sources.work import stage
+from lurelog.sources.work import LOG_CODEC, stage
 
 FILE = ["sensor", "file_name"]
 LINES = "sensor STRING, file_name STRING, line_no BIGINT, piece INT, text STRING"
@@ -42,23 +42,24 @@ NEVER = "9999-12-31 23:59:59"
 def _new_lines(store: TableStore, lines: DataFrame, bucket_rows: int) -> DataFrame:
     """The lines that the store doesn't hold, each with ``alters``: the time of
     the stored record that it extends or cuts, if any."""
-    came = stage(logs.scan_lines(lines).join(store.read_last("reach", REACH), FILE, "left"), "arrived")
+    came = stage(logs.scan_lines(lines).join(store.read_last("reach", REACH), FILE, "left"), "arrived", LOG_CODEC)
     behind = F.col("line_no") <= F.col("last_line")
     # Past the end of what is stored, only a file's first line can continue a stored record.
     ahead = came.filter(F.col("last_line").isNull() | ~behind)
     first = ahead.groupBy(*FILE).agg(F.min("line_no").alias("first"))
     continues = (F.col("line_no") == F.col("first")) & (F.col("piece") == 0) & T.header_time("text").isNull()
     names = [c.split()[0] for c in LINES.split(", ")]
-    ahead = ahead.join(first, FILE).select(*names, F.when(continues, F.col("last_at")).alias("alters"))
+    # One row per file: the number of files bounds the broadcast.
+    ahead = ahead.join(F.broadcast(first), FILE).select(*names, F.when(continues, F.col("last_at")).alias("alters"))
     late = came.filter(behind)
     if late.isEmpty():
-        return stage(ahead, "new-lines")
+        return ahead
     stored = store.read_span("lines", TIED).join(late.select(*FILE).distinct(), FILE, "left_semi")
     late = late.select(*names).join(stored.select(*FILE, "line_no"), [*FILE, "line_no"], "left_anti")
     both = stored.withColumn("text", F.lit(None).cast("string")).unionByName(late.withColumn("at", F.lit(None).cast("timestamp_ntz")))
     bucket = F.floor(F.col("line_no") / F.lit(bucket_rows))
     placed = fill_forward(both, FILE, ["line_no", "piece"], bucket, F.col("at"), "alters").filter("text is not null")
-    return stage(ahead.unionByName(placed.select(*names, "alters")), "new-lines")
+    return stage(ahead.unionByName(placed.select(*names, "alters")), "new-lines", LOG_CODEC)
 
 
 def import_arrivals(store: TableStore, lines: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> dict | None:
@@ -71,8 +72,8 @@ def import_arrivals(store: TableStore, lines: DataFrame, bucket_rows: int = DEFA
         return None
     since = str(seen["since"] or NEVER)
     again = store.read_span("lines", LINES, start=since).unionByName(new.drop("alters"))
-    tied = stage(logs.tie_lines(again, bucket_rows=bucket_rows), "tied-lines")
-    records = stage(logs.classify_records(logs.join_lines(tied)), "records")
+    tied = stage(logs.tie_lines(again, bucket_rows=bucket_rows), "tied-lines", LOG_CODEC)
+    records = stage(logs.classify_records(logs.join_lines(tied)), "records", LOG_CODEC)
     events = logs.number_events(records)
     met = events.select("sensor", "endpoint").distinct()
     stored = Stored(

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 from lurelog.plans import capture_jobs
 from lurelog.plans.importer import import_logs
 from lurelog.sources.store import TableStore
+from lurelog.streaming.log_import import LINES, import_arrivals
 
 
 def _is_dense(spark, table, scratch) -> bool:
@@ -44,3 +45,9 @@ def test_rows_of_a_store(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
     store.commit({"lines": _lines(spark)}, None, 0)
     assert _is_dense(spark, store.read("lines", "sensor STRING, file_name STRING, line_no BIGINT, line STRING"), scratch)
+
+
+def test_lines_that_arrived(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    import_arrivals(store, _lines(spark))
+    assert _is_dense(spark, store.read_last("lines", LINES), scratch)
