@@ -32,15 +32,15 @@ def _ranked_top(df: DataFrame, order, n: int = TOP_N) -> DataFrame:
 
 
 def _top_texts(detail: DataFrame, tables, column: str, count_name: str) -> DataFrame:
-    j = detail.join(_session_owner(tables), "session_id")
-    agg = j.groupBy(column).agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.countDistinct("session_id").alias("sessions"),
-        F.countDistinct("attacker_id").alias("attackers"),
-    )
-    return _ranked_top(agg, [F.col(count_name).desc(), F.col(column).asc()]).select(
-        column, count_name, "sessions", "attackers", "rank"
+    """The most frequent texts. Only their ranks are joined with the sessions."""
+    counts = detail.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
+    top = _ranked_top(counts, [F.col(count_name).desc(), F.col(column).asc()])
+    # At most TOP_N rows.
+    met = detail.join(F.broadcast(top), column).select("rank", "session_id").distinct()
+    seen = met.join(_session_owner(tables), "session_id").groupBy("rank").agg(
+        F.count(F.lit(1)).alias("sessions"), F.countDistinct("attacker_id").alias("attackers")
     )
+    return top.join(F.broadcast(seen), "rank").select(column, count_name, "sessions", "attackers", "rank")
 
 
 def top_usernames(tables) -> DataFrame:
