@@ -75,7 +75,7 @@ def import_delivery(store: TableStore, lines: DataFrame, closing: bool = False,
     closed = records.join(newest, FILE, "left").filter(F.col("newest").isNull() | (header < F.col("newest"))).drop("newest")
     still_open = scanned.join(newest, FILE).filter(header >= F.col("newest")).drop("newest")
     positions = taken.unionByName(new.groupBy(*FILE).agg(F.max("line_no").alias("line_count"))).groupBy(*FILE).agg(F.max("line_count").alias("line_count"))
-    events = closed.filter("is_event").withColumnRenamed("tag", "type").drop("is_event")
+    events = logs.slim_events(closed.filter("is_event").withColumnRenamed("tag", "type").drop("is_event"))
     events, sessions = _place_sessions(events, store.read("session_keys", ddl(SESSION_KEY_COLUMNS)))
     stored = Stored(store.read("attacker", ddl(TABLE_COLUMNS["attacker"])), sessions, last["max_ids"] if last else {})
     imp = build_tables(events, closed, stored, bucket_rows=bucket_rows)

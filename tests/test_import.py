@@ -85,6 +85,27 @@ def test_built_rows_details(spark):
     assert all("abc123" not in r["text"] for r in rejects)
 
 
+def test_orphans_keep_their_whole_text(spark):
+    # Made-up details without a session: as usually written, and with a time and an ending of their own.
+    texts = [
+        "[2026-03-01 00:00:01] [LOGIN ATTEMPT] From 192.0.2.1:5 | User: root",
+        "[2026-03-01 00:00:02] [SHELL COMMAND] From 192.0.2.1:5 | Command: ls\n\n",
+        "x [2026-3-1 0:0:3] [PASSWORD ATTEMPT] From 192.0.2.1:5 | Password: a\nb",
+    ]
+    lines = "\n".join(texts).split("\n")
+    rows = [("s", "honeypot_port_1.log", n, line) for n, line in enumerate(lines, 1)]
+    imp = import_logs(lines_frame(spark, rows))
+    assert [r["text"] for r in imp.rejects.orderBy("line_no").collect()] == [t + "\n" for t in texts]
+    assert imp.events.filter("text is null").count() == 2
+
+
+def test_records_cross_blocks(spark):
+    rows = [("s", "honeypot_port_1.log", n, line) for n, line in enumerate(["lost", "[2026-03-01 00:00:01] a", "b", "c", "d\r[2026-03-01 00:00:02] e", "f"], 1)]
+    for size in (1, 2, 3, 100):
+        got = [(r["line_no"], r["piece"], r["text"]) for r in logs.records_of(lines_frame(spark, rows + rows), bucket_rows=size).orderBy("line_no").collect()]
+        assert got == [(2, 0, "[2026-03-01 00:00:01] a\nb\nc\nd\n"), (5, 1, "[2026-03-01 00:00:02] e\nf\n")]
+
+
 def test_scan_splits_carriage_returns(spark):
     rows = [("s", "honeypot_port_1.log", 1, "a\r\rb\r"), ("s", "honeypot_port_1.log", 1, "a\r\rb\r"), ("s", "honeypot_port_1.log", 2, "\r")]
     got = [(r["line_no"], r["piece"], r["text"]) for r in logs.scan_lines(lines_frame(spark, rows)).orderBy("line_no", "piece").collect()]
